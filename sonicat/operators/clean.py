@@ -66,7 +66,7 @@ def junk_cells(df: DataFrame, int_columns) -> Column:
     cells = [
         F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("raw_value"),
                  integer_is_junk(name, df.schema[name].dataType).alias("bad"))
-        for name in int_columns
+        for name in int_columns if name in df.columns
     ]
     if not cells:
         return F.array().cast("array<struct<column_name:string,raw_value:string>>")
