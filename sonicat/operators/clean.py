@@ -127,6 +127,13 @@ def lookup_rows(code_dump: DataFrame, code_table: str) -> DataFrame:
                                 ("comment", TEXT))).distinct()
 
 
+def all_lookup_rows(code_dump: DataFrame, exclude: tuple[str, ...] = ("language",)) -> DataFrame:
+    """Cleaned rows of every lookup kind but ``exclude``, with code_table; repeats once."""
+    rows = code_dump.filter(~F.col("code_table").isin(*exclude)) if exclude else code_dump
+    return clean_columns(rows, (("code_table", TEXT), ("code_id", INT), ("code_name", TEXT), ("code_short", TEXT),
+                                ("comment", TEXT))).distinct()
+
+
 def clean_language(code_dump: DataFrame) -> DataFrame:
     """The language rows of the code dump as typed Language rows, repeats once."""
     rows = code_dump.filter(F.col("code_table") == F.lit("language"))

@@ -8,6 +8,8 @@ publish them only after every step has succeeded.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,3 +60,20 @@ def write_new_table(df: DataFrame, path: str) -> str:
 
 def read_written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path`` (name, size, modification time).
+
+    Two runs over unchanged input see the same fingerprint, which lets a job
+    recognise tables it already finished for that input.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    files = fs.listFiles(hadoop_path, True)
+    while files.hasNext():
+        status = files.next()
+        entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
