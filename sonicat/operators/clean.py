@@ -40,7 +40,7 @@ def typed_schema(columns) -> StructType:
     return StructType([StructField(name, _SPARK_TYPE[kind], True) for name, kind in columns])
 
 
-def _typed_column(df: DataFrame, name: str, kind: str) -> Column:
+def typed_column(df: DataFrame, name: str, kind: str) -> Column:
     if name not in df.columns:
         return F.lit(None).cast(_SPARK_TYPE[kind]).alias(name)
     raw_type = df.schema[name].dataType
@@ -53,7 +53,7 @@ def _typed_column(df: DataFrame, name: str, kind: str) -> Column:
 
 def clean_columns(df: DataFrame, columns) -> DataFrame:
     """Project ``df`` onto typed columns given as (name, kind) pairs."""
-    return df.select(*[_typed_column(df, name, kind) for name, kind in columns])
+    return df.select(*[typed_column(df, name, kind) for name, kind in columns])
 
 
 def clean_entity(dump: DataFrame, spec: EntitySpec) -> DataFrame:
