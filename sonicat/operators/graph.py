@@ -97,15 +97,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         neighbour_min = (both.join(labels, both["dst"] == labels["node"])
                          .groupBy(F.col("src").alias("_n")).agg(F.min("label").alias("_m")))
         hooked = (labels.join(neighbour_min, labels["node"] == neighbour_min["_n"], "left")
-                  .select("node", F.least("label", F.coalesce("_m", "label")).alias("label")))
+                  .select("node", F.col("label").alias("_old"),
+                          F.least("label", F.coalesce("_m", "label")).alias("label")))
         parent = hooked.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (hooked.join(parent, hooked["label"] == parent["_p"], "left")
-                  .select("node", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        jumped = _cut(jumped)
-        old = labels.select(F.col("node").alias("_o"), F.col("label").alias("_ol"))
-        changed = jumped.join(old, jumped["node"] == old["_o"]).filter(F.col("label") != F.col("_ol"))
-        labels = jumped
-        if changed.isEmpty():
+        jumped = _cut(hooked.join(parent, hooked["label"] == parent["_p"], "left")
+                      .select("node", "_old", F.least("label", F.coalesce("_pl", "label")).alias("label")))
+        labels = jumped.select("node", "label")
+        if jumped.filter(F.col("label") != F.col("_old")).isEmpty():
             break
     else:
         raise RuntimeError(f"component labels did not settle within {max_rounds} rounds")

@@ -1,8 +1,12 @@
 """Bounded-memory estimates: distinct counts and heavy hitters.
 
-Distinct names and links are estimated with HyperLogLog++
-(``approx_count_distinct``): every task keeps a fixed-size register array,
-registers merge map-side, and only one sketch per source crosses the network.
+Distinct names and links are estimated with the DataSketches HyperLogLog
+aggregate (``hll_sketch_agg``): every task keeps one sketch of 2**lg_k
+registers per group, sketches merge map-side, and only one sketch per source
+and task crosses the network. With lg_k = 16 the relative standard error is
+about 0.4%, so the 2% bound sits about five standard errors out. (Spark's
+``approx_count_distinct`` at that precision keeps its registers as thousands
+of aggregation-buffer fields and runs an order of magnitude slower.)
 
 Heavy hitters (values holding a large share of the rows) use mergeable
 Misra-Gries summaries (Agarwal et al., "Mergeable Summaries", 2012):
@@ -33,15 +37,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of HyperLogLog++: 0.5%, so a 2% error
-# is four standard deviations away.
-DEFAULT_RSD = 0.005
+# log2 of the number of HyperLogLog registers: 65,536 registers.
+DEFAULT_LG_K = 16
 
 
-def approx_distinct(values: DataFrame, group_col: str, value_col: str, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distinct(values: DataFrame, group_col: str, value_col: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """group_col, approx_distinct (double) of the non-NULL values per group."""
-    return values.groupBy(group_col).agg(
-        F.approx_count_distinct(value_col, rsd).cast("double").alias("approx_distinct"))
+    sketch = F.hll_sketch_agg(value_col, lg_k)
+    return values.groupBy(group_col).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_distinct"))
 
 
 def _merge(summary: pd.Series, batch_counts: pd.Series, k: int) -> pd.Series:

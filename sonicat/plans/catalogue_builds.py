@@ -39,6 +39,7 @@ from sonicat.schemas import (
     LABEL_DOCS,
     LOOKUP_USES,
 )
+from sonicat.plans.concurrency import run_concurrently
 from sonicat.session import workspace_dir
 from sonicat.sources.publish import path_exists, publish_tables
 from sonicat.sources.tables import Catalogue, input_fingerprint, write_table
@@ -75,16 +76,19 @@ def _table_stats(spark: SparkSession, name: str, path: str, quarantine_path: str
 def build_flat_catalogue(spark: SparkSession, source: str, out: str, resume: bool = True) -> DataFrame:
     """Clean and write every flat-catalogue table; returns one row per written table."""
     cat = Catalogue(spark, source)
-    for spec in ENTITIES:
+
+    def clean_one(spec) -> None:
         fingerprint = input_fingerprint(spark, cat.path(spec.dump))
         if resume and _marker(spark, out, spec.table, fingerprint):
-            continue
+            return
         dump = cat.table(spec.dump)
         typed_path, bad_path = f"{out}/{spec.table}", f"{out}/_quarantine/{spec.table}"
         write_table(clean_entity(dump, spec), typed_path, typed_schema(spec.columns))
         quarantine_rows(dump, spec).write.mode("overwrite").parquet(bad_path)
         _record(_table_stats(spark, spec.table, typed_path, bad_path), out, spec.table, fingerprint)
 
+    run_concurrently(clean_one, ENTITIES)
+
     codes_fingerprint = input_fingerprint(spark, cat.path(CODE_DUMP))
     if not (resume and _marker(spark, out, "Language", codes_fingerprint)):
         path = write_table(clean_language(cat.table(CODE_DUMP)), f"{out}/Language", LANGUAGE_SCHEMA)
