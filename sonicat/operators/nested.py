@@ -23,14 +23,16 @@ def not_flagged(docs: DataFrame, bad: str = FLAGGED_INCORRECT) -> Column:
     return ~F.col("data_quality.Val").eqNullSafe(F.lit(bad))
 
 
-def kept_documents(docs: DataFrame, bad: str = FLAGGED_INCORRECT) -> DataFrame:
+def kept_documents(docs: DataFrame, bad: str = FLAGGED_INCORRECT, key: str = "id") -> DataFrame:
     """Documents not flagged as entirely incorrect, identical repeats once.
 
-    The de-duplication is a hash aggregate over whole documents; copies
-    collapse in the map-side partial aggregate before any shuffle, so a
-    document repeated many times costs no more than one.
+    The document tables guarantee that rows with the same id are copies, so
+    repeats are dropped by id: a hash aggregate keyed on the id whose other
+    columns are pruned to what the caller reads (a whole-row distinct would
+    read and shuffle every profile text). Copies collapse in the map-side
+    partial aggregate, so a document repeated many times costs one row.
     """
-    return docs.filter(not_flagged(docs, bad)).dropDuplicates()
+    return docs.filter(not_flagged(docs, bad)).dropDuplicates([key])
 
 
 def surrogate_key(tag: str, *parts: Column) -> Column:
