@@ -31,4 +31,6 @@ s AS (
   UNION ALL SELECT 'urls', url_type FROM su)
 SELECT source, domain, COUNT(*) AS n_rows FROM s GROUP BY source, domain
 UNION ALL
-SELECT source, 'All', COUNT(*) FROM s GROUP BY source
+SELECT src.source, 'All', COUNT(s.source)
+FROM (VALUES ('artists'), ('labels'), ('urls')) AS src(source) LEFT JOIN s ON s.source = src.source
+GROUP BY src.source

@@ -47,3 +47,10 @@ def test_report_views_publish(spark, sf01):
     assert counts["v_ten_artist_cities"] == spark.table("v_ten_artist_cities").count() == 10
     assert spark.table("v_shared_urls").count() == counts["v_shared_urls"]
     assert F is not None
+
+
+def test_summary_keeps_all_row_of_an_empty_source(spark):
+    classes = spark.createDataFrame([("a", "S")], "artist_name string, domain string")
+    empty_urls = spark.createDataFrame([], "url string, flat_id long, nested_id long, url_type string")
+    rows = {(r.source, r.domain): r.n_rows for r in overlap.overlap_summary(classes, classes, empty_urls).collect()}
+    assert rows[("urls", "All")] == 0 and ("urls", "Artist") not in rows and rows[("artists", "S")] == 1
