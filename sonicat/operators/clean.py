@@ -29,6 +29,7 @@ from sonicat.schemas import (
     RELEASE_GROUP,
     TEXT,
     URL,
+    WORK,
     EntitySpec,
 )
 
@@ -120,6 +121,10 @@ def clean_url(url_dump: DataFrame) -> DataFrame:
     return clean_entity(url_dump, URL)
 
 
+def clean_work(work_dump: DataFrame) -> DataFrame:
+    return clean_entity(work_dump, WORK)
+
+
 def lookup_rows(code_dump: DataFrame, code_table: str) -> DataFrame:
     """Cleaned rows of one lookup kind; identical repeated rows count once."""
     rows = code_dump.filter(F.col("code_table") == F.lit(code_table))

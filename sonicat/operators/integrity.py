@@ -81,6 +81,23 @@ def foreign_key_audit(child: str, parent: str, refs: DataFrame, parent_keys: Dat
                         "n_orphans")
 
 
+def orphan_values(child: str, parent: str, refs: DataFrame, parent_keys: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent non-NULL references that name no parent, with their row counts.
+
+    Counted per value first (partial aggregation), anti-joined with the
+    distinct parent keys, then a bounded top-k; ties break by the value.
+    """
+    ref = refs.columns[0]
+    per_value = (refs.filter(F.col(ref).isNotNull()).groupBy(F.col(ref).alias("_ref"))
+                 .agg(F.count(F.lit(1)).alias("n_rows")))
+    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("_key")).filter(F.col("_key").isNotNull()) \
+        .distinct()
+    orphans = per_value.join(keys, per_value["_ref"] == keys["_key"], "left_anti")
+    top = orphans.orderBy(F.desc("n_rows"), F.asc("_ref")).limit(k)
+    return top.select(F.lit(child).alias("child"), F.lit(parent).alias("parent"),
+                      F.col("_ref").alias("orphan_value"), "n_rows")
+
+
 def unused_lookup_audit(lookup: str, child: str, lookup_ids: DataFrame, child_values: DataFrame) -> DataFrame:
     """lookup, child, n_lookup (distinct ids), n_unused (ids no child value equals)."""
     ids = lookup_ids.select(F.col(lookup_ids.columns[0]).alias("_id")).distinct()

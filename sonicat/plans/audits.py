@@ -44,9 +44,9 @@ def composite_key_audit(cat: Catalogue) -> DataFrame:
     return integrity.composite_key_audit(rows)
 
 
-def foreign_key_audit(cat: Catalogue) -> DataFrame:
-    """Orphans and NULL references of every declared relationship of both catalogues."""
-    parts = []
+def relationships(cat: Catalogue) -> list[tuple[str, str, DataFrame, DataFrame]]:
+    """(child label, parent label, references, parent keys) for every declared relationship."""
+    out = []
     for fk in FLAT_FOREIGN_KEYS:
         child = cat.table(fk.child)
         refs = child.select(integrity.integer_column(child, fk.child_column).alias("ref"))
@@ -57,14 +57,27 @@ def foreign_key_audit(cat: Catalogue) -> DataFrame:
         else:
             parent = cat.table(fk.parent)
             keys = parent.select(integrity.integer_column(parent, fk.parent_column).alias("key"))
-        parts.append(integrity.foreign_key_audit(fk.child_label, fk.parent_label, refs, keys))
+        out.append((fk.child_label, fk.parent_label, refs, keys))
     kept = nested.kept_documents(cat.table(LABEL_DOCS))
     label_ids = kept.select("id")
     parents = kept.filter(F.col("parentLabel").isNotNull()).select(F.col("parentLabel.Zid").alias("ref"))
-    parts.append(integrity.foreign_key_audit("label_docs.parentLabel.Zid", "label_docs.id", parents, label_ids))
+    out.append(("label_docs.parentLabel.Zid", "label_docs.id", parents, label_ids))
     subs = nested.sublabel_model(kept).select(F.col("sub_id").alias("ref"))
-    parts.append(integrity.foreign_key_audit("label_docs.sublabels.label.Zid", "label_docs.id", subs, label_ids))
-    return integrity.union_all(parts)
+    out.append(("label_docs.sublabels.label.Zid", "label_docs.id", subs, label_ids))
+    return out
+
+
+def foreign_key_audit(cat: Catalogue) -> DataFrame:
+    """Orphans and NULL references of every declared relationship of both catalogues."""
+    return integrity.union_all(integrity.foreign_key_audit(*rel) for rel in relationships(cat))
+
+
+def orphan_reference_values(cat: Catalogue, k: int = 20) -> DataFrame:
+    """Per relationship, the ``k`` dangling reference values that most child rows use.
+
+    Fixing these first repairs the most broken links per fix.
+    """
+    return integrity.union_all(integrity.orphan_values(*rel, k=k) for rel in relationships(cat))
 
 
 def unused_lookup_audit(cat: Catalogue) -> DataFrame:
@@ -96,5 +109,9 @@ def run_foreign_key_audit(spark: SparkSession, source: str) -> DataFrame:
     return foreign_key_audit(Catalogue(spark, source))
 
 
+def run_orphan_reference_values(spark: SparkSession, source: str) -> DataFrame:
+    return orphan_reference_values(Catalogue(spark, source))
+
+
 def run_unused_lookup_audit(spark: SparkSession, source: str) -> DataFrame:
     return unused_lookup_audit(Catalogue(spark, source))

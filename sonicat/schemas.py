@@ -95,6 +95,11 @@ RELEASE_GROUP = EntitySpec(
 )
 URL = EntitySpec("url_dump", "URL", (("url_id", INT), ("link", TEXT)), "url_id")
 
+# Works are modeled too, but no work dump is delivered with the inputs; the
+# spec serves callers that have one.
+WORK = EntitySpec("work_dump", "Work", (("work_id", INT), ("work_name", TEXT), ("work_type", INT), ("comment", TEXT)),
+                  "work_id")
+
 ENTITIES: tuple[EntitySpec, ...] = (AREA, ARTIST, EVENT, LABEL, PLACE, RECORDING, RELEASE, RELEASE_GROUP, URL)
 ENTITY_BY_DUMP = {spec.dump: spec for spec in ENTITIES}
 
