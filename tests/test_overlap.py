@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
-
 from sonicat.operators import overlap
 from sonicat.plans import overlap_jobs
 from tests.conftest import assert_same_as_oracle
@@ -46,7 +44,6 @@ def test_report_views_publish(spark, sf01):
     assert set(counts) == set(overlap_jobs.REPORT_VIEWS)
     assert counts["v_ten_artist_cities"] == spark.table("v_ten_artist_cities").count() == 10
     assert spark.table("v_shared_urls").count() == counts["v_shared_urls"]
-    assert F is not None
 
 
 def test_summary_keeps_all_row_of_an_empty_source(spark):

@@ -35,14 +35,11 @@ def test_report_matches_sql(spark, request, name, folder):
 
 
 def test_placeholder_artists_excluded(spark, sf01):
-    from pyspark.sql import functions as F
-
     rows = reports.run_top_recording_artists(spark, sf01).collect()
     names = {r.artist_name for r in rows}
     assert "[unknown performer]" not in names and "[assorted artists]" not in names
     assert len(rows) == 10
     assert [r.num_recs for r in rows] == sorted((r.num_recs for r in rows), reverse=True)
-    assert F is not None
 
 
 def test_gender_nulls_row_even_when_zero(spark):
@@ -72,5 +69,8 @@ def test_orphan_candidates_bounded_plan_matches_brute_force(spark):
         for gid, gname, gart in [(10, "g10", 7), (11, "g11", 7), (12, "g12", 8), (13, "g13", 7)]:
             if gart == rart and rart in (7, 8):
                 brute.append((rgrp, rname, rart, gid, gname, gart, rart, f"A{rart}"))
-    key = lambda r: tuple((v is not None, v) for v in r)
-    assert got == sorted(brute, key=key)[:5]
+
+    def nulls_first(row):
+        return tuple((v is not None, v) for v in row)
+
+    assert got == sorted(brute, key=nulls_first)[:5]

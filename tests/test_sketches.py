@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
-
 from sonicat.operators.sketches import heavy_hitters, misra_gries
 from sonicat.plans import sketch_jobs
 from tests.conftest import duck_rows, sql_file
@@ -41,4 +39,3 @@ def test_misra_gries_bound_and_recount(spark):
     assert len(summaries) <= 5 * 20
     hits = {r.v: r.est for r in heavy_hitters(df, "v", share=0.004).collect()}
     assert hits == {7: 3000.0, 9: 40.0}
-    assert F is not None
