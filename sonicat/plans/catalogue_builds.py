@@ -39,7 +39,7 @@ from sonicat.schemas import (
     LABEL_DOCS,
     LOOKUP_USES,
 )
-from sonicat.plans.concurrency import run_concurrently
+from sonicat.concurrency import run_concurrently
 from sonicat.session import workspace_dir
 from sonicat.sources.publish import path_exists, publish_tables
 from sonicat.sources.tables import Catalogue, input_fingerprint, write_table

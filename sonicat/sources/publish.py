@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sonicat.concurrency import run_concurrently
 from sonicat.session import new_run_id
 
 
@@ -34,12 +35,21 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame])
     Returns the published path of each table.
     """
     staging = f"{root}/_staging/{new_run_id()}"
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{staging}/{name}")
-    published = {}
-    for name in tables:
+
+    def stage(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(f"{staging}/{name}")
+
+    def publish(name: str) -> str:
         target = f"{root}/{name}"
         spark.read.parquet(f"{staging}/{name}").write.mode("overwrite").parquet(target)
-        published[name] = target
+        return target
+
+    names = list(tables)
+    try:
+        run_concurrently(stage, names)
+    except Exception:
+        _delete_own_folder(spark, staging)
+        raise
+    published = dict(zip(names, run_concurrently(publish, names)))
     _delete_own_folder(spark, staging)
     return published
