@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from sonicat.operators.nested import not_flagged, surrogate_key
 from sonicat.schemas import ARTIST_DOC_DDL
-from sonicat.streaming.sources import stream_parquet
+from sonicat.streaming.sources import disk_backed_state, stream_parquet
 
 ARTIST_COLUMNS = ("uuid", "id", "band_id", "name", "profile")
 
@@ -50,7 +50,8 @@ def start_artist_stream(spark: SparkSession, source: str, out: str, files_per_ba
     writer = (artist_rows(unique).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(f"{out}/rows")
+    with disk_backed_state(spark):
+        return writer.start(f"{out}/rows")
 
 
 def artist_docs_stream_model(spark: SparkSession, source: str, out: str) -> DataFrame:

@@ -25,7 +25,7 @@ from sonicat.functions.parsing import dump_timestamp
 from sonicat.operators.clean import quarantine_rows, typed_column
 from sonicat.schemas import DUMP_COLUMNS, RECORDING
 from sonicat.sources.publish import path_exists
-from sonicat.streaming.sources import stream_parquet
+from sonicat.streaming.sources import disk_backed_state, stream_parquet
 
 CLEAN_COLUMNS = ("rec_id", "rec_name", "artist_id", "length", "comment", "last_updated")
 RAW_DDL = ", ".join(f"{c} {'bigint' if i == 0 else 'string'}" for i, c in enumerate(DUMP_COLUMNS["recording_dump"]))
@@ -59,7 +59,8 @@ def start_recording_stream(spark: SparkSession, source: str, out: str, files_per
     writer = (deduped.writeStream.foreachBatch(_write_batch(out))
               .option("checkpointLocation", f"{out}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with disk_backed_state(spark):
+        return writer.start()
 
 
 def read_stream_output(spark: SparkSession, out: str) -> DataFrame:

@@ -2,9 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER_SUFFIX = "HDFSBackedStateStoreProvider"
+
+
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Start streaming queries inside this block with the RocksDB state store.
+
+    De-duplication state grows with the number of distinct keys seen, so it
+    belongs on local disk rather than on the JVM heap. A provider the session
+    names explicitly is left alone. A query captures the setting when it
+    starts and records it in its checkpoint, so the session's own value is put
+    back afterwards.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if current and not current.endswith(DEFAULT_PROVIDER_SUFFIX):
+        yield
+        return
+    spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if current is None:
+            spark.conf.unset(STATE_PROVIDER_CONF)
+        else:
+            spark.conf.set(STATE_PROVIDER_CONF, current)
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
