@@ -80,3 +80,17 @@ def test_artist_stream_model(spark, odd, scratch):
     assert len(keys) == len(set(keys)) and None not in keys
     again = artist_docs_stream_model(spark, cat.path("artist_docs"), out)
     assert sorted(r.uuid for r in again.collect()) == sorted(keys)
+
+
+def test_artist_stream_restart_with_new_file(spark, odd, scratch):
+    docs = Catalogue(spark, odd).table("artist_docs")
+    landing = _landing(scratch)
+    first, second = docs.randomSplit([1.0, 1.0], seed=11)
+    first.coalesce(1).write.parquet(str(landing / "part0"))
+    out = str(scratch / f"artist-restart-{uuid.uuid4().hex[:8]}")
+    artist_docs_stream_model(spark, str(landing / "*"), out)
+    # A stop, then a file arrives holding the rest and repeats of documents already seen.
+    second.unionByName(first.limit(30)).coalesce(1).write.parquet(str(landing / "part1"))
+    result = artist_docs_stream_model(spark, str(landing / "*"), out)
+    expected = artist_model(kept_documents(docs)).drop("uuid")
+    assert canon(tuple(r)[1:] for r in result.collect()) == canon(tuple(r) for r in expected.collect())
