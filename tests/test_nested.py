@@ -94,3 +94,16 @@ def test_cross_product_grain(spark):
     assert kept.count() == 2
     assert nested.artist_url_model(kept).count() == 6
     assert sorted(tuple(r) for r in nested.band_model(kept).collect()) == [("B1", 10), ("B2", 11)]
+
+
+def test_repair_with_no_missing_parent(spark):
+    labels = spark.createDataFrame([(1, None, None, None, "one", None), (2, None, "one", 1, "two", None)],
+                                   "label_id long, label_contact string, par_name string, par_id long, "
+                                   "label_name string, label_profile string")
+    missing = missing_parents(labels)
+    assert missing.count() == 0
+    assert allocate_parent_ids(missing, labels).count() == 0
+    assert sorted(r.label_id for r in append_missing_parents(labels, allocate_parent_ids(missing, labels))
+                  .collect()) == [1, 2]
+    empty = spark.createDataFrame([], "k long")
+    assert number_rows(empty, [F.asc("k")], "n").count() == 0
