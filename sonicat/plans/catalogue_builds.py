@@ -16,6 +16,8 @@ after every step succeeded.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,7 @@ from sonicat.sources.tables import Catalogue, input_fingerprint, write_table
 
 MARKERS = "_done"
 LOOKUPS = "lookups"
+AUDITS = "_audits"
 
 
 def _marker(spark: SparkSession, out: str, name: str, fingerprint: str) -> bool:
@@ -77,17 +80,18 @@ def build_flat_catalogue(spark: SparkSession, source: str, out: str, resume: boo
     """Clean and write every flat-catalogue table; returns one row per written table."""
     cat = Catalogue(spark, source)
 
-    def clean_one(spec) -> None:
+    def clean_one(spec) -> str:
         fingerprint = input_fingerprint(spark, cat.path(spec.dump))
         if resume and _marker(spark, out, spec.table, fingerprint):
-            return
+            return fingerprint
         dump = cat.table(spec.dump)
         typed_path, bad_path = f"{out}/{spec.table}", f"{out}/_quarantine/{spec.table}"
         write_table(clean_entity(dump, spec), typed_path, typed_schema(spec.columns))
         quarantine_rows(dump, spec).write.mode("overwrite").parquet(bad_path)
         _record(_table_stats(spark, spec.table, typed_path, bad_path), out, spec.table, fingerprint)
+        return fingerprint
 
-    run_concurrently(clean_one, ENTITIES)
+    fingerprints = run_concurrently(clean_one, ENTITIES)
 
     codes_fingerprint = input_fingerprint(spark, cat.path(CODE_DUMP))
     if not (resume and _marker(spark, out, "Language", codes_fingerprint)):
@@ -102,8 +106,14 @@ def build_flat_catalogue(spark: SparkSession, source: str, out: str, resume: boo
             F.lit(0).cast("long").alias("n_quarantined"))
         _record(stats, out, LOOKUPS, codes_fingerprint)
 
-    audit_flat_catalogue(spark, out)
-    return spark.read.parquet(f"{out}/{MARKERS}/*").drop("fingerprint")
+    # The audits read only the written tables, so they are current when every
+    # table was written from the same inputs as last time.
+    all_inputs = hashlib.sha256("|".join(fingerprints + [codes_fingerprint]).encode()).hexdigest()
+    if not (resume and _marker(spark, out, AUDITS, all_inputs)):
+        audit_flat_catalogue(spark, out)
+        _record(spark.range(1).select(F.lit(AUDITS).alias("table_name")), out, AUDITS, all_inputs)
+    return spark.read.parquet(*[f"{out}/{MARKERS}/{name}" for name in [s.table for s in ENTITIES]
+                                + ["Language", LOOKUPS]]).drop("fingerprint")
 
 
 def audit_flat_catalogue(spark: SparkSession, out: str) -> None:
@@ -111,10 +121,8 @@ def audit_flat_catalogue(spark: SparkSession, out: str) -> None:
     tables = {spec.table: spark.read.parquet(f"{out}/{spec.table}") for spec in ENTITIES}
     tables["Language"] = spark.read.parquet(f"{out}/Language")
     lookups = spark.read.parquet(f"{out}/{LOOKUPS}")
-    integrity.row_counts(tables).write.mode("overwrite").parquet(f"{out}/_audit/row_counts")
-    integrity.union_all(
-        integrity.primary_key_audit(name, df.columns[0], df.select(df.columns[0])) for name, df in tables.items()
-    ).write.mode("overwrite").parquet(f"{out}/_audit/primary_keys")
+    primary = integrity.union_all(
+        integrity.primary_key_audit(name, df.columns[0], df.select(df.columns[0])) for name, df in tables.items())
     fks = []
     for fk in FLAT_FOREIGN_KEYS:
         child = tables[ENTITY_BY_DUMP[fk.child].table]
@@ -123,14 +131,16 @@ def audit_flat_catalogue(spark: SparkSession, out: str) -> None:
         else:
             keys = tables[ENTITY_BY_DUMP[fk.parent].table].select(fk.parent_column)
         fks.append(integrity.foreign_key_audit(fk.child_label, fk.parent_label, child.select(fk.child_column), keys))
-    integrity.union_all(fks).write.mode("overwrite").parquet(f"{out}/_audit/foreign_keys")
     unused = []
     for use in LOOKUP_USES:
         ids = (tables["Language"].select("language_id") if use.lookup == "language"
                else lookups.filter(F.col("code_table") == F.lit(use.lookup)).select("code_id"))
         child = tables[ENTITY_BY_DUMP[use.child].table].select(use.child_column)
         unused.append(integrity.unused_lookup_audit(use.lookup, use.child_label, ids, child))
-    integrity.union_all(unused).write.mode("overwrite").parquet(f"{out}/_audit/unused_lookups")
+    audits = {"row_counts": integrity.row_counts(tables), "primary_keys": primary,
+              "foreign_keys": integrity.union_all(fks), "unused_lookups": integrity.union_all(unused)}
+    run_concurrently(lambda name: audits[name].write.mode("overwrite").parquet(f"{out}/_audit/{name}"),
+                     list(audits))
 
 
 NESTED_TABLES = ("Label", "Label_URL", "Artist", "Artist_URL", "Band", "Aliases", "Variations")
