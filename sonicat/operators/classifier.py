@@ -18,6 +18,7 @@ artist id, so the split repeats exactly.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -81,20 +82,28 @@ NUMERIC_FEATURES = ("inverted_sort_name", "n_words", "has_begin_day", "has_end_y
                     "plural_end", "name_length")
 
 
+CODE_FEATURES = ("type_code", "gender_code", "area_type_code")
+
+
 def build_pipeline() -> Pipeline:
-    stages = []
-    encoded = []
-    for col in ("type_code", "gender_code", "area_type_code"):
-        stages.append(StringIndexer(inputCol=col, outputCol=f"{col}_idx", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{col}_idx", outputCol=f"{col}_vec", handleInvalid="keep"))
-        encoded.append(f"{col}_vec")
-    stages.append(VectorAssembler(inputCols=encoded + list(NUMERIC_FEATURES), outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
-    return Pipeline(stages=stages)
+    """Index and one-hot encode the codes (one pass each for all three), assemble, fit."""
+    indexed = [f"{c}_idx" for c in CODE_FEATURES]
+    encoded = [f"{c}_vec" for c in CODE_FEATURES]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=list(CODE_FEATURES), outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=encoded + list(NUMERIC_FEATURES), outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+    ])
 
 
 def train(data: DataFrame) -> PipelineModel:
-    return build_pipeline().fit(data.filter(F.col("split") == F.lit("train")))
+    """Fit on the training split, persisted once so every fitting pass reads it from memory or disk."""
+    rows = data.filter(F.col("split") == F.lit("train")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return build_pipeline().fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(model: PipelineModel, data: DataFrame) -> DataFrame:
