@@ -47,10 +47,36 @@ def parse_json_text(text: Column, dtype: DataType) -> Column:
     return text.try_cast(dtype)
 
 
+def field_names(dtype: DataType) -> set[str]:
+    """Every struct field name at any depth of ``dtype``."""
+    if isinstance(dtype, StructType):
+        names = set()
+        for f in dtype.fields:
+            names |= {f.name} | field_names(f.dataType)
+        return names
+    if isinstance(dtype, ArrayType):
+        return field_names(dtype.elementType)
+    return set()
+
+
+# A JSON object key: a quoted run of word characters followed by a colon.
+_KEY_PATTERN = r'"(\w+)"\s*:'
+
+
 def parse_json_documents(lines: DataFrame, schema: StructType) -> DataFrame:
-    """``lines`` (one ``value`` column) as documents of ``schema`` plus ``_good``."""
-    top = F.from_json(F.col("value"), _TEXT_MAP)
-    doc = parse_json_text(F.col("value"), schema)
+    """``lines`` (one ``value`` column) as documents of ``schema`` plus ``_good``.
+
+    Lines whose every key is spelled exactly as in the schema take Spark's
+    native JSON parser; the others take the case-insensitive route. Text that
+    merely looks like a key inside a string value can only send a line to the
+    general route, which gives the same result, so both routes agree.
+    """
+    value = F.col("value")
+    exact = F.array(*[F.lit(n) for n in sorted(field_names(schema))])
+    keys = F.regexp_extract_all(value, F.lit(_KEY_PATTERN), 1)
+    spelled_exactly = F.size(F.array_except(keys, exact)) == 0
+    doc = F.when(spelled_exactly, F.from_json(value, schema)).otherwise(parse_json_text(value, schema))
+    top = F.from_json(value, _TEXT_MAP)
     return lines.select(doc.alias("_doc"), top.isNotNull().alias("_good"))
 
 
