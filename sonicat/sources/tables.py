@@ -58,10 +58,6 @@ def write_new_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_written(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the files under ``path`` (name, size, modification time).
 

@@ -18,6 +18,7 @@ version; readers take the newest complete one.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,12 @@ def clean_recordings(dump: DataFrame) -> DataFrame:
 def _write_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"batch={batch_id:012d}"
-        clean_recordings(batch).write.mode("overwrite").parquet(f"{out}/rows/{folder}")
-        quarantine_rows(batch, RECORDING).write.mode("overwrite").parquet(f"{out}/quarantine/{folder}")
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            clean_recordings(rows).write.mode("overwrite").parquet(f"{out}/rows/{folder}")
+            quarantine_rows(rows, RECORDING).write.mode("overwrite").parquet(f"{out}/quarantine/{folder}")
+        finally:
+            rows.unpersist()
     return write
 
 
@@ -127,10 +132,18 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, root: str) -> DataFr
         merged = latest_in.drop("_existing")
     else:
         both = current.select(*CLEAN_COLUMNS).withColumn("_existing", F.lit(1)).unionByName(latest_in)
-        merged = latest_per_recording(both, priority="_existing")
-        if merged.exceptAll(current.select(*CLEAN_COLUMNS)).isEmpty():
-            return current
+        merged = latest_per_recording(both, priority="_existing").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if merged.exceptAll(current.select(*CLEAN_COLUMNS)).isEmpty():
+                return current
+            return _write_version(spark, merged, root)
+        finally:
+            merged.unpersist()
+    return _write_version(spark, merged, root)
+
+
+def _write_version(spark: SparkSession, table: DataFrame, root: str) -> DataFrame:
     versions = _versions(spark, root)
     target = f"{root}/version={(versions[-1] + 1 if versions else 1):08d}"
-    merged.write.mode("errorifexists").parquet(target)
+    table.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
