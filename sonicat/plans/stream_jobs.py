@@ -18,9 +18,14 @@ from sonicat.streaming.documents import artist_docs_stream_model
 from sonicat.streaming.recordings import clean_recordings, recording_stream_clean, upsert_latest
 
 
+# Bumped whenever a streaming plan changes shape: a checkpoint only restarts
+# the plan that wrote it.
+STREAM_LAYOUT = "v2"
+
+
 def _folder(spark: SparkSession, job: str, source: str) -> str:
     tag = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
-    return f"{workspace_dir(spark)}/{job}/{tag}"
+    return f"{workspace_dir(spark)}/{job}/{STREAM_LAYOUT}-{tag}"
 
 
 def run_recording_stream_clean(spark: SparkSession, source: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from sonicat.operators.nested import not_flagged, surrogate_key
 from sonicat.schemas import ARTIST_DOC_DDL
-from sonicat.streaming.sources import disk_backed_state, stream_parquet
+from sonicat.streaming.sources import disk_backed_state, drop_repeats, stream_parquet
 
 ARTIST_COLUMNS = ("uuid", "id", "band_id", "name", "profile")
 
@@ -46,7 +46,7 @@ def start_artist_stream(spark: SparkSession, source: str, out: str, files_per_ba
     """Start the streaming Artist model from the documents at ``source`` into ``out``."""
     docs = stream_parquet(spark, source, StructType.fromDDL(ARTIST_DOC_DDL), files_per_batch)
     kept = docs.filter(not_flagged(docs))
-    unique = kept.withColumn("_digest", document_digest(kept)).dropDuplicates(["id", "_digest"]).drop("_digest")
+    unique = drop_repeats(kept.withColumn("_digest", document_digest(kept)), ["id", "_digest"]).drop("_digest")
     writer = (artist_rows(unique).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{out}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

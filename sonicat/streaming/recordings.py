@@ -2,8 +2,8 @@
 
 Streaming clean: rows arrive in file order; exact re-sent copies (equal
 recording id and last-updated text, which the dump guarantees are identical
-rows) are dropped across the whole stream by a keyed de-duplication whose
-state lives in the query's checkpoint; every micro-batch writes its cleaned
+rows) are dropped across the whole stream by a salted two-level keyed
+de-duplication whose state lives in the query's checkpoint; every micro-batch writes its cleaned
 rows and its quarantined rows into folders named by the batch id, replacing
 them if the batch is replayed. After a stop, the query restarts from its
 checkpoint: committed batches are not read again and a replayed batch
@@ -26,7 +26,7 @@ from sonicat.functions.parsing import dump_timestamp
 from sonicat.operators.clean import quarantine_rows, typed_column
 from sonicat.schemas import DUMP_COLUMNS, RECORDING
 from sonicat.sources.publish import path_exists
-from sonicat.streaming.sources import disk_backed_state, stream_parquet
+from sonicat.streaming.sources import disk_backed_state, drop_repeats, stream_parquet
 
 CLEAN_COLUMNS = ("rec_id", "rec_name", "artist_id", "length", "comment", "last_updated")
 RAW_DDL = ", ".join(f"{c} {'bigint' if i == 0 else 'string'}" for i, c in enumerate(DUMP_COLUMNS["recording_dump"]))
@@ -60,7 +60,7 @@ def start_recording_stream(spark: SparkSession, source: str, out: str, files_per
     ``out`` resumes where the last run stopped.
     """
     raw = stream_parquet(spark, source, RAW_DDL, files_per_batch)
-    deduped = raw.dropDuplicates(["rec_id", "last_updated"])
+    deduped = drop_repeats(raw, ["rec_id", "last_updated"])
     writer = (deduped.writeStream.foreachBatch(_write_batch(out))
               .option("checkpointLocation", f"{out}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

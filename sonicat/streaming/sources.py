@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -44,6 +45,22 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def drop_repeats(stream: DataFrame, keys: list[str], salt_buckets: int = 16) -> DataFrame:
+    """Keep the first row of every key over the whole stream, in two stateful levels.
+
+    A stateful de-duplication hashes every row of a key to one task, with no
+    map-side collapse first, so a key repeated across a third of a micro-batch
+    would land on one task. The first level keys on (key, salt), where the
+    salt is the input task a row was read by (the same on a replay of the
+    batch): the copies of a hot key spread over ``salt_buckets`` tasks, each
+    keeping only its first. The second level keys on the key alone and so
+    sees at most ``salt_buckets`` rows of any key over the whole stream.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % F.lit(salt_buckets))
+    spread = salted.dropDuplicates([*keys, "_salt"])
+    return spread.dropDuplicates(keys).drop("_salt")
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str,
                    files_per_batch: int = 64) -> DataFrame:
     """A streaming read of the Parquet files at ``path`` in arrival order.
