@@ -49,20 +49,20 @@ def root_ancestors(nodes: DataFrame, id_col: str = "label_id", parent_col: str =
         F.coalesce(F.col("_pid"), F.col("node")).alias("target"),
         F.when(F.col("_pid").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
         F.col("_pid").isNull().alias("done"),
+        F.lit(0).alias("done_round"),
     )
     state = _cut(state)
-    for _ in range(max_rounds + 1):
-        open_nodes = state.filter(~F.col("done"))
-        if open_nodes.isEmpty():
+    for round_no in range(1, max_rounds + 2):
+        if state.filter(~F.col("done")).isEmpty():
             break
         ahead = state.select(F.col("node").alias("t_node"), F.col("target").alias("t_target"),
                              F.col("dist").alias("t_dist"), F.col("done").alias("t_done"))
+        open_nodes = state.filter(~F.col("done"))
         stepped = open_nodes.join(ahead, open_nodes["target"] == ahead["t_node"]).select(
             "node", F.col("t_target").alias("target"), (F.col("dist") + F.col("t_dist")).alias("dist"),
-            F.col("t_done").alias("done"))
+            F.col("t_done").alias("done"), F.lit(round_no).alias("done_round"))
         state = _cut(state.filter(F.col("done")).unionByName(stepped))
-        finished_now = stepped.filter(F.col("done"))
-        if finished_now.isEmpty():
+        if state.filter(F.col("done") & (F.col("done_round") == F.lit(round_no))).isEmpty():
             break
     else:
         raise RuntimeError(f"parent walk did not settle within {max_rounds} doubling rounds")
