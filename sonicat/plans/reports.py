@@ -307,11 +307,13 @@ def artists_by_area_and_gender(artist_dump: DataFrame, area_dump: DataFrame, cod
         names = areas.filter(F.col("area_id") == F.lit(default_area_id)).select("area_name").distinct()
     else:
         names = areas.sparkSession.range(1).select(F.lit(area_name).alias("area_name"))
+    # At most one name: area ids are unique, or the caller gave one.
     area_ids = areas.join(F.broadcast(names), "area_name").select("area_id").distinct()
     genders = lookup(code_dump, "gender").filter(F.col("code_id") == F.lit(gender_id))
     artists = (clean_artist(artist_dump).select("artist_id", "artist_name", "area_id", "gender")
                .filter(F.col("gender") == F.lit(gender_id))
                .join(area_ids, "area_id", "left_semi"))
+    # The lookup rows of one gender id: one row once copies are dropped.
     return (artists.join(F.broadcast(genders), artists["gender"] == genders["code_id"])
             .select("artist_id", "artist_name", F.col("gender").alias("gender_id"),
                     F.col("code_name").alias("gender_type")))
