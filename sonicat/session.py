@@ -31,6 +31,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return builder.getOrCreate()
 
 
+def settings_for_input(total_input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition sizing for a cluster run over ``total_input_bytes`` of input.
+
+    Scans split files into pieces of about ``target_partition_bytes / 2``;
+    shuffles start with enough partitions that each holds about
+    ``target_partition_bytes`` of the largest input, and adaptive execution
+    coalesces what turns out smaller and splits skewed partitions. For 100 TB
+    this gives about 400,000 initial shuffle partitions of 256 MB.
+    """
+    partitions = max(8, -(-total_input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for lineage cuts: the cluster's ``spark.checkpoint.dir``.
 

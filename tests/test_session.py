@@ -25,3 +25,12 @@ def test_run_ids_differ_and_results_keep_order(spark):
     assert new_run_id() != new_run_id()
     counts = run_concurrently(lambda n: spark.range(n).count(), [5, 1, 3, 2])
     assert counts == [5, 1, 3, 2]
+
+
+def test_partition_sizing_scales_with_input():
+    from sonicat.session import settings_for_input
+
+    small = settings_for_input(1 << 20)
+    big = settings_for_input(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20)
