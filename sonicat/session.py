@@ -31,18 +31,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return builder.getOrCreate()
 
 
-def settings_for_input(total_input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+def settings_for_input(total_input_bytes: int, target_partition_bytes: int = 256 << 20,
+                       max_shuffle_partitions: int = 50_000) -> dict[str, str]:
     """Partition sizing for a cluster run over ``total_input_bytes`` of input.
 
-    Scans split files into pieces of about ``target_partition_bytes / 2``;
-    shuffles start with enough partitions that each holds about
-    ``target_partition_bytes`` of the largest input, and adaptive execution
-    coalesces what turns out smaller and splits skewed partitions. For 100 TB
-    this gives about 400,000 initial shuffle partitions of 256 MB.
+    Scans split files into pieces of ``target_partition_bytes``. Shuffles start
+    with one partition per ``target_partition_bytes`` of input, capped at
+    ``max_shuffle_partitions``: the jobs shuffle pruned columns or partial
+    aggregates, far less than the raw input, and the cap keeps the number of
+    shuffle blocks (map tasks times partitions) manageable. Adaptive execution
+    then coalesces small partitions towards half the target and splits skewed
+    ones. For 100 TB this means about 400,000 scan tasks and 50,000 shuffle
+    partitions.
     """
-    partitions = max(8, -(-total_input_bytes // target_partition_bytes))
+    partitions = min(max_shuffle_partitions, max(8, -(-total_input_bytes // target_partition_bytes)))
     return {
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),

@@ -33,4 +33,5 @@ def test_partition_sizing_scales_with_input():
     small = settings_for_input(1 << 20)
     big = settings_for_input(100 * 2**40)
     assert small["spark.sql.shuffle.partitions"] == "8"
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20)
+    assert big["spark.sql.shuffle.partitions"] == "50000"
+    assert int(settings_for_input(10 * 2**30)["spark.sql.shuffle.partitions"]) == 40
