@@ -1,10 +1,11 @@
 """Publishing several tables only after every one of them was computed.
 
 Tables are first written under a run-private staging folder. Only when all of
-them succeeded is each copied over its published location (Spark's overwrite
-mode replaces the earlier copy), and the staging folder, which this run made
-itself, is removed. A failure before publishing leaves every published table
-as it was.
+them succeeded is each published: a table published for the first time is
+moved into place (a metadata operation on the file system); one that exists
+is replaced by copying the staged files with Spark's overwrite mode. The
+staging folder, which this run made itself, is then removed. A failure before
+publishing leaves every published table as it was.
 """
 
 from __future__ import annotations
@@ -22,6 +23,16 @@ def _delete_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def _rename_own_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a folder this run staged to a target that does not exist yet (a metadata operation)."""
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(source)
+    dst = jvm.org.apache.hadoop.fs.Path(target)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -41,6 +52,8 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame])
 
     def publish(name: str) -> str:
         target = f"{root}/{name}"
+        if not path_exists(spark, target) and _rename_own_folder(spark, f"{staging}/{name}", target):
+            return target
         spark.read.parquet(f"{staging}/{name}").write.mode("overwrite").parquet(target)
         return target
 
