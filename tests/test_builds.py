@@ -61,3 +61,22 @@ def test_nested_build_publishes_nothing_on_failure(spark, sf001, scratch, monkey
     from sonicat.sources.publish import path_exists
     for name in catalogue_builds.NESTED_TABLES:
         assert not path_exists(spark, f"{out}/{name}")
+
+
+def test_reports_accept_the_typed_tables(spark, sf01, scratch):
+    from sonicat.plans import reports
+
+    out = str(scratch / "flat-for-reports")
+    catalogue_builds.build_flat_catalogue(spark, sf01, out)
+    cat = Catalogue(spark, sf01)
+    typed = {name: spark.read.parquet(f"{out}/{name}") for name in ("Artist", "Area", "Recording", "Release_Group")}
+    pairs = [
+        (reports.top_artist_cities(typed["Artist"], typed["Area"]),
+         reports.top_artist_cities(cat.table("artist_dump"), cat.table("area_dump"))),
+        (reports.top_recording_artists(typed["Recording"], typed["Artist"]),
+         reports.top_recording_artists(cat.table("recording_dump"), cat.table("artist_dump"))),
+        (reports.top_album_artists(typed["Release_Group"], typed["Artist"]),
+         reports.top_album_artists(cat.table("release_group_dump"), cat.table("artist_dump"))),
+    ]
+    for from_typed, from_raw in pairs:
+        assert [tuple(r) for r in from_typed.collect()] == [tuple(r) for r in from_raw.collect()]
