@@ -31,9 +31,6 @@ the number of distinct values overall.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,24 +44,25 @@ def approx_distinct(values: DataFrame, group_col: str, value_col: str, lg_k: int
     return values.groupBy(group_col).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_distinct"))
 
 
-def _merge(summary: pd.Series, batch_counts: pd.Series, k: int) -> pd.Series:
-    merged = summary.add(batch_counts, fill_value=0)
-    if len(merged) > k:
-        cut = merged.nlargest(k + 1).iloc[-1]
-        merged = merged - cut
-        merged = merged[merged > 0]
-    return merged
+def misra_gries(values: DataFrame, value_col: str, k: int) -> DataFrame:
+    """One summary per partition: (value, counter) rows, at most ``k`` per partition.
 
+    The function shipped to the Python workers is self-contained (it needs
+    pandas, not this package), so workers need nothing installed but pandas.
+    """
+    def summarise(batches):
+        import pandas as pd
 
-def misra_gries(values: DataFrame, value_col: str, k: int) -> DataFrame:
-    """One summary per partition: (value, counter) rows, at most ``k`` per partition."""
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         for batch in batches:
             col = batch[value_col].dropna()
             if col.empty:
                 continue
-            summary = _merge(summary, col.value_counts(), k)
+            summary = summary.add(col.value_counts(), fill_value=0)
+            if len(summary) > k:
+                cut = summary.nlargest(k + 1).iloc[-1]
+                summary = summary - cut
+                summary = summary[summary > 0]
         if len(summary):
             yield pd.DataFrame({value_col: summary.index.astype("int64"), "counter": summary.values.astype("int64")})
 
