@@ -76,3 +76,17 @@ def test_xml_round_trip(spark, scratch):
     write_xml_documents(docs, path, "artist", "artists")
     back = read_xml_documents(spark, path, "artist", StructType.fromDDL(ARTIST_DOC_DDL))
     assert sorted(map(str, back.collect())) == sorted(map(str, docs.collect()))
+
+
+def test_scan_and_create_once(spark, scratch):
+    from sonicat.sources.tables import scan_table, write_new_table, write_table
+
+    path = str(scratch / f"table-{uuid.uuid4().hex[:6]}")
+    df = spark.range(5).withColumnRenamed("id", "k")
+    write_new_table(df, path)
+    with pytest.raises(Exception):
+        write_new_table(df, path)
+    write_table(spark.range(2).withColumnRenamed("id", "k"), path)
+    assert scan_table(spark, path).count() == 2
+    spark.read.parquet(path).createOrReplaceTempView("scan_me")
+    assert scan_table(spark, "SELECT k FROM scan_me WHERE k > 0").count() == 1
