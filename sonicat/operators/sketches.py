@@ -25,6 +25,9 @@ Misra-Gries summaries (Agarwal et al., "Mergeable Summaries", 2012):
 4. the candidates are recounted exactly with a broadcast semi-join and a
    partial aggregate, so the reported counts carry no sketch error.
 
+The summaries also carry each partition's row count, so the input is read
+twice in all: once for the summaries, once for the recount.
+
 Memory per task is O(k + distinct values of one batch); nothing scales with
 the number of distinct values overall.
 """
@@ -34,6 +37,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sonicat.session import checkpoint_dir
+
 # log2 of the number of HyperLogLog registers: 65,536 registers.
 DEFAULT_LG_K = 16
 
@@ -47,24 +52,30 @@ def approx_distinct(values: DataFrame, group_col: str, value_col: str, lg_k: int
 def misra_gries(values: DataFrame, value_col: str, k: int) -> DataFrame:
     """One summary per partition: (value, counter) rows, at most ``k`` per partition.
 
+    Each partition also emits one row with a NULL value whose counter is the
+    number of non-NULL values it read, so the total comes with the summaries.
     The function shipped to the Python workers is self-contained (it needs
-    pandas, not this package), so workers need nothing installed but pandas.
+    pandas, not this package).
     """
     def summarise(batches):
         import pandas as pd
 
         summary = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
             col = batch[value_col].dropna()
             if col.empty:
                 continue
+            rows += len(col)
             summary = summary.add(col.value_counts(), fill_value=0)
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 summary = summary - cut
                 summary = summary[summary > 0]
-        if len(summary):
-            yield pd.DataFrame({value_col: summary.index.astype("int64"), "counter": summary.values.astype("int64")})
+        out = pd.DataFrame({value_col: pd.array(summary.index.astype("int64"), dtype="Int64"),
+                            "counter": summary.values.astype("int64")})
+        total = pd.DataFrame({value_col: pd.array([None], dtype="Int64"), "counter": [rows]})
+        yield pd.concat([out, total], ignore_index=True)
 
     return values.select(value_col).mapInPandas(summarise, f"{value_col} long, counter long")
 
@@ -77,8 +88,13 @@ def heavy_hitters(values: DataFrame, value_col: str, share: float = 0.001, k: in
     """
     k = k or int(2 / share)
     present = values.select(F.col(value_col)).filter(F.col(value_col).isNotNull())
-    n = present.agg(F.count(F.lit(1))).scalar()
-    summed = misra_gries(present, value_col, k).groupBy(value_col).agg(F.sum("counter").alias("counter"))
+    # At most k + 1 rows per partition; materialised once because both the
+    # total and the candidates read it.
+    checkpoint_dir(values.sparkSession)
+    summaries = misra_gries(present, value_col, k).checkpoint(eager=True)
+    n = summaries.filter(F.col(value_col).isNull()).agg(F.coalesce(F.sum("counter"), F.lit(0))).scalar()
+    summed = (summaries.filter(F.col(value_col).isNotNull())
+              .groupBy(value_col).agg(F.sum("counter").alias("counter")))
     slack = n / F.lit(float(k + 1))
     candidates = summed.filter(F.col("counter") >= F.lit(share) * n - slack).select(value_col)
     counts = (present.join(F.broadcast(candidates), value_col, "left_semi")
