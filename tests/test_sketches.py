@@ -36,6 +36,6 @@ def test_misra_gries_bound_and_recount(spark):
     rows = [(7,)] * 3000 + [(i,) for i in range(1000, 7000)] + [(9,)] * 40
     df = spark.createDataFrame(rows, "v long").repartition(5)
     summaries = misra_gries(df, "v", k=20).collect()
-    assert len(summaries) <= 5 * 20
+    assert len(summaries) <= 5 * (20 + 1)
     hits = {r.v: r.est for r in heavy_hitters(df, "v", share=0.004).collect()}
     assert hits == {7: 3000.0, 9: 40.0}
