@@ -80,3 +80,13 @@ def test_reports_accept_the_typed_tables(spark, sf01, scratch):
     ]
     for from_typed, from_raw in pairs:
         assert [tuple(r) for r in from_typed.collect()] == [tuple(r) for r in from_raw.collect()]
+
+
+def test_flat_build_rewrites_when_the_inputs_change(spark, sf001, odd, scratch):
+    out = str(scratch / "flat-changed-inputs")
+    catalogue_builds.build_flat_catalogue(spark, sf001, out)
+    result = catalogue_builds.build_flat_catalogue(spark, odd, out)
+    assert_same_as_oracle(result, odd, "flat_catalogue_build")
+    cat = Catalogue(spark, odd)
+    for spec in ENTITIES:
+        assert spark.read.parquet(f"{out}/{spec.table}").count() == cat.table(spec.dump).count()
