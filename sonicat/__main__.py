@@ -21,7 +21,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("source", help="folder holding <table>.parquet inputs")
-    run.add_argument("--master", default="local[*]")
+    run.add_argument("--master", help="Spark master (default: the one spark-submit names, else this machine)")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--out", help="write the result as Parquet here instead of printing it")
     args = parser.parse_args(argv)

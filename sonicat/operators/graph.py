@@ -1,7 +1,7 @@
 """Walks over the two catalogue graphs: label hierarchies and artist/band clusters.
 
 Both are iterative joins of a node table with itself, one shuffle join per
-round, with the state checkpointed to the shared checkpoint folder after every
+round, with the state written to the shared checkpoint folder after every
 round so lineage stays short and a lost executor recomputes one round only.
 No graph is ever gathered in one task or on the driver; the driver only reads
 one count per round to decide whether to stop.
@@ -17,12 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sonicat.session import checkpoint_dir
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from sonicat.session import StepTables
 
 
 def root_ancestors(nodes: DataFrame, id_col: str = "label_id", parent_col: str = "par_id",
@@ -51,7 +46,8 @@ def root_ancestors(nodes: DataFrame, id_col: str = "label_id", parent_col: str =
         F.col("_pid").isNull().alias("done"),
         F.lit(0).alias("done_round"),
     )
-    state = _cut(state)
+    steps = StepTables(nodes.sparkSession)
+    state = steps.save(state, "walk-0")
     for round_no in range(1, max_rounds + 2):
         if state.filter(~F.col("done")).isEmpty():
             break
@@ -61,7 +57,8 @@ def root_ancestors(nodes: DataFrame, id_col: str = "label_id", parent_col: str =
         stepped = open_nodes.join(ahead, open_nodes["target"] == ahead["t_node"]).select(
             "node", F.col("t_target").alias("target"), (F.col("dist") + F.col("t_dist")).alias("dist"),
             F.col("t_done").alias("done"), F.lit(round_no).alias("done_round"))
-        state = _cut(state.filter(F.col("done")).unionByName(stepped))
+        state = steps.save(state.filter(F.col("done")).unionByName(stepped), f"walk-{round_no}")
+        steps.drop(f"walk-{round_no - 1}")
         if state.filter(F.col("done") & (F.col("done_round") == F.lit(round_no))).isEmpty():
             break
     else:
@@ -73,40 +70,69 @@ def root_ancestors(nodes: DataFrame, id_col: str = "label_id", parent_col: str =
     )
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 200) -> DataFrame:
+def _turned(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("low").alias("high"), F.col("high").alias("low"))
+
+
+def _link_larger_neighbours(edges: DataFrame) -> DataFrame:
+    """Every node hangs its larger neighbours on the smallest node it knows."""
+    both = edges.unionByName(_turned(edges))
+    least = both.groupBy("high").agg(F.min("low").alias("_min")).select(
+        F.col("high").alias("_node"), F.least("_min", "high").alias("_least"))
+    return (edges.join(least, edges["low"] == least["_node"])
+            .select("high", F.col("_least").alias("low")).distinct())
+
+
+def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
+    """Every node hangs itself and its smaller neighbours on the smallest of them."""
+    least = edges.groupBy("high").agg(F.min("low").alias("_least")).withColumnRenamed("high", "_node")
+    moved = edges.join(least, edges["high"] == least["_node"]).select(F.col("low").alias("high"), "_least")
+    return (moved.filter(F.col("high") != F.col("_least"))
+            .unionByName(least.select(F.col("_node").alias("high"), "_least"))
+            .withColumnRenamed("_least", "low").distinct())
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node that has an edge; root is the smallest node of its component.
+
+    ``edges`` has two columns; NULL endpoints and self loops are ignored.
+    Alternates the two linking steps above until every component is a star
+    around its smallest node. Each step keeps components connected and the
+    pair roughly halves the longest way to the smallest node, so the rounds
+    grow with the logarithm of the longest chain, whatever the order of ids.
+    The edges are written to shared storage after every round, so the plan
+    and its size estimates don't grow; the round before is then removed.
+    """
+    a, b = edges.columns[:2]
+    steps = StepTables(edges.sparkSession)
+    pairs = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).filter(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+    state, before, turn = steps.save(pairs.distinct(), "edges-0"), None, 0
+    while True:
+        mark = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if mark == before or mark[0] == 0:
+            break
+        before, turn = mark, turn + 1
+        state = steps.save(_link_smaller_neighbours(_link_larger_neighbours(state)), f"edges-{turn}")
+        steps.drop(f"edges-{turn - 1}")
+    stars = state.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """node_id, component_id (smallest node id of its component), component_size.
 
     ``edges`` has two columns (undirected edge endpoints, NULLs ignored);
-    ``nodes`` optionally adds isolated nodes. Each round every node takes the
-    smallest label among itself and its neighbours, then jumps to the label
-    of its label (shortcutting chains); labels only decrease and stay inside
-    the component, so the fixed point is the component minimum. The job
-    fails, rather than return unsettled labels, if ``max_rounds`` is reached.
+    ``nodes`` optionally adds isolated nodes.
     """
     a, b = edges.columns[:2]
-    pairs = edges.select(F.col(a).alias("src"), F.col(b).alias("dst")).filter(
-        F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = _cut(both)
-    vertex = both.select(F.col("src").alias("node"))
+    roots = component_roots(edges)
+    every = edges.select(F.col(a).alias("node_id")).unionByName(edges.select(F.col(b).alias("node_id")))
     if nodes is not None:
-        vertex = vertex.unionByName(nodes.select(F.col(nodes.columns[0]).alias("node")).filter(
-            F.col("node").isNotNull()))
-    labels = _cut(vertex.distinct().select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        neighbour_min = (both.join(labels, both["dst"] == labels["node"])
-                         .groupBy(F.col("src").alias("_n")).agg(F.min("label").alias("_m")))
-        hooked = (labels.join(neighbour_min, labels["node"] == neighbour_min["_n"], "left")
-                  .select("node", F.col("label").alias("_old"),
-                          F.least("label", F.coalesce("_m", "label")).alias("label")))
-        parent = hooked.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = _cut(hooked.join(parent, hooked["label"] == parent["_p"], "left")
-                      .select("node", "_old", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        labels = jumped.select("node", "label")
-        if jumped.filter(F.col("label") != F.col("_old")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"component labels did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy(F.col("label").alias("_c")).agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, labels["label"] == sizes["_c"])
-            .select(F.col("node").alias("node_id"), F.col("label").alias("component_id"), "component_size"))
+        every = every.unionByName(nodes.select(F.col(nodes.columns[0]).alias("node_id")))
+    every = every.filter(F.col("node_id").isNotNull()).distinct()
+    labels = every.join(roots, every["node_id"] == roots["node"], "left").select(
+        "node_id", F.coalesce("root", "node_id").alias("component_id"))
+    sizes = labels.groupBy(F.col("component_id").alias("_c")).agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, labels["component_id"] == sizes["_c"]).select(
+        "node_id", "component_id", "component_size")

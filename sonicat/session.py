@@ -2,30 +2,38 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.sonicat.workspace"
 
+_SHIPPED: set[str] = set()
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "sonicat",
+
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "sonicat",
                   extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with adaptive execution and a UTC clock.
 
-    On a cluster, pass the cluster's master and leave shuffle partitions to
-    adaptive coalescing; the defaults suit a single machine.
+    Settings given to ``spark-submit`` win: the master and the number of
+    shuffle partitions are set only when passed here. Without either source
+    Spark runs on the local machine.
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
+        SparkSession.builder.appName(app)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -53,18 +61,29 @@ def settings_for_input(total_input_bytes: int, target_partition_bytes: int = 256
     }
 
 
+def _warehouse(spark: SparkSession, purpose: str) -> str:
+    """The warehouse folder, refused on a cluster while it is still the default on the local disk."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    default = Path.cwd().joinpath("spark-warehouse").as_posix()
+    if not spark.sparkContext.master.startswith("local") and warehouse.removeprefix("file:").replace("//", "/") == default:
+        raise ValueError(f"{purpose} would be on this machine's own disk ({warehouse}), which executors cannot see; "
+                         f"set spark.checkpoint.dir and {WORKSPACE_CONF} or spark.sql.warehouse.dir to shared storage")
+    return warehouse
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Shared folder for lineage cuts: the cluster's ``spark.checkpoint.dir``.
+    """Shared folder for intermediate tables: the cluster's ``spark.checkpoint.dir``.
 
     When the session names none (a bare local session), a folder under the
-    warehouse directory is registered, which is shared storage on a cluster.
+    warehouse directory is registered; a cluster without any shared folder
+    configured is refused.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        configured = _warehouse(spark, "checkpoints") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
 
@@ -78,9 +97,53 @@ def workspace_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(WORKSPACE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/sonicat"
+    return _warehouse(spark, "published tables") + "/sonicat"
 
 
 def new_run_id() -> str:
     """Identifier for one run of a job, used to name its private folders."""
     return uuid.uuid4().hex[:16]
+
+
+class StepTables:
+    """Tables that one run writes between its steps, in the shared checkpoint folder.
+
+    Writing and rereading cuts the lineage, survives lost executors and gives
+    the planner true sizes for the next step. ``drop`` removes a table of this
+    run that no later step reads.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = f"{checkpoint_dir(spark)}/steps-{new_run_id()}"
+        self._written: set[str] = set()
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.parquet(path)
+        self._written.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        if name in self._written:
+            self._written.remove(name)
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per Spark application.
+
+    Functions that run inside tasks are found by import, so every executor
+    needs the code, whatever its working directory or Python path.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="sonicat-code-")) / f"{package.name}-{new_run_id()}.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for path in sorted(package.rglob("*.py")):
+            out.write(path, path.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _SHIPPED.add(context.applicationId)

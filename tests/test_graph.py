@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
+from sonicat.operators import graph
 from sonicat.operators.graph import connected_components, root_ancestors
 from sonicat.plans import graph_jobs
 from tests.conftest import assert_same_as_oracle
@@ -41,3 +44,18 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert got[139] == (100, 41) and got[100] == (100, 41)
     assert got[529] == (7, 31) and got[3] == (3, 1) and got[4] == (4, 1)
     assert len(got) == 41 + 31 + 2
+
+
+def test_shuffled_path_and_star_settle_in_few_rounds(spark, monkeypatch):
+    # A path whose ids come in no order is the hard case for label passing; the star is one hot node.
+    ids = list(range(5_000))
+    random.Random(5).shuffle(ids)
+    path = list(zip(ids, ids[1:]))
+    star = spark.range(100_001, 200_001).selectExpr("100000L AS a", "id AS b")
+    rounds = []
+    save = graph.StepTables.save
+    monkeypatch.setattr(graph.StepTables, "save", lambda self, df, name: rounds.append(name) or save(self, df, name))
+    got = connected_components(spark.createDataFrame(path, "a long, b long").unionByName(star))
+    sizes = {(r.component_id, r.component_size) for r in got.select("component_id", "component_size").distinct().collect()}
+    assert sizes == {(0, 5_000), (100_000, 100_001)}
+    assert len(rounds) < 25
