@@ -176,9 +176,9 @@ def similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS,
     counts = shingle_counts(documents, width)
     cut = steps.save(_prefixes(documents, counts, documents.count(), width, threshold_percent), "prefixes")
     full = cut.filter(F.col("n_shingles") > 0)
-    kinds = full.groupBy("digest", "n_shingles", "demand", "prefix").agg(F.min("doc_id").alias("id"))
-    placed = kinds.filter(F.col("id").isNotNull()).select(
-        "id", "n_shingles", "demand", F.explode("prefix").alias("shingle"))
+    kinds = steps.save(full.groupBy("digest").agg(F.min("doc_id").alias("id")), "kinds")
+    placed = full.join(kinds, (full["digest"] == kinds["digest"]) & (full["doc_id"] == kinds["id"]), "left_semi").select(
+        F.col("doc_id").alias("id"), "n_shingles", "demand", F.explode("prefix").alias("shingle"))
     hot = F.col("shingle").bitwiseAND(F.lit(1)) == 1
     placed = placed.withColumn("part", F.when(hot, F.pmod(F.col("id"), F.lit(HOT_PARTS))).otherwise(0).cast("int"))
     alike = Window.partitionBy("shingle", "part").orderBy("n_shingles", "id").rowsBetween(
@@ -201,7 +201,7 @@ def similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS,
     rest = _pairs_between_components(met, component_roots(links))
     more = steps.save(_linked(rest, documents, width, threshold_percent, steps, "rest").select("a", "b"), "more-links")
     roots = component_roots(links.unionByName(more))
-    named = kinds.select("digest", "id").join(roots, F.col("id") == F.col("node"), "left").select(
+    named = kinds.join(roots, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "id").alias("component_id"))
     return (cut.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
             .join(named, "digest", "left")
