@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonicat.llm.words import WordHashes, spaced_words, text_slices
@@ -33,10 +33,13 @@ from sonicat.session import StepTables, ship_package
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
-COUNTER_BITS = 18
+COUNTER_BITS = 20
+COUNTER_PIECE = 1 << 16
+ADDED_PARTS = 64
 LARGEST_DEMAND = 8
 HOT_SHARE = 500
 HOT_PARTS = 32
+PROFILE_BITS = 8
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                  0x85EBCA77C2B2AE63, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
@@ -58,33 +61,77 @@ def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def _shingles_of(texts: pa.Array, width: int, known: WordHashes) -> Iterator[np.ndarray]:
-    for text in texts:
-        yield shingle_hashes(known.of(spaced_words(text.as_py())), width)
+def _shingles_of(texts: pa.Array, width: int, known: WordHashes) -> list[np.ndarray]:
+    """The shingle hashes of each text, computed for all texts at once."""
+    words = [known.of(spaced_words(text.as_py())) for text in texts]
+    ends = np.cumsum([0, *map(len, words)])
+    every = shingle_hashes(np.concatenate([np.empty(0, np.uint64), *words]), width)
+    return [every[start:end - width + 1] if end - start >= width else shingle_hashes(own, width)
+            for own, start, end in zip(words, ends, ends[1:])]
 
 
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
 
 
+def _added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counters of each piece."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for piece, hits in zip(batch["piece"].to_pylist(), batch["hits"].to_pylist()):
+            total[piece] = total.get(piece, 0) + np.frombuffer(hits, np.int64)
+    for piece, hits in total.items():
+        yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([hits.tobytes()])], ["piece", "hits"])
+
+
 def shingle_counts(documents: DataFrame, width: int = SHINGLE_WORDS, bits: int = COUNTER_BITS) -> np.ndarray:
-    """How many shingles of the corpus fall on each of ``2**bits`` hashed counters."""
+    """How many shingles of the corpus fall on each of ``2**bits`` hashed counters.
+
+    Every task counts its own documents. The tables are added up in pieces,
+    first within ADDED_PARTS groups of tasks, then over all of them.
+    """
+    size = min(1 << bits, COUNTER_PIECE)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, total = WordHashes(), np.zeros(1 << bits, np.int64)
         for batch in text_slices(batches):
-            found = [np.empty(0, np.uint64), *_shingles_of(batch["text"], width, known)]
-            total += np.bincount((np.concatenate(found) >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), pa.array(total[slots])], ["slot", "hits"])
-
-    counted = (_texts(documents).mapInArrow(count, "slot int, hits long")
-               .groupBy("slot").agg(F.sum("hits").alias("hits")).toArrow())
+            found = np.concatenate([np.empty(0, np.uint64), *_shingles_of(batch["text"], width, known)])
+            total += np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+        for piece in range(len(total) // size):
+            hits = total[piece * size:(piece + 1) * size]
+            yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([hits.tobytes()])], ["piece", "hits"])
+
+    shape = "piece int, hits binary"
+    counted = (_texts(documents).mapInArrow(count, shape)
+               .repartition("piece", F.pmod(F.spark_partition_id(), F.lit(ADDED_PARTS))).mapInArrow(_added, shape)
+               .repartition("piece").mapInArrow(_added, shape).toArrow())
     table = np.zeros(1 << bits, np.int64)
-    table[counted["slot"].to_numpy()] = counted["hits"].to_numpy()
+    for piece, hits in zip(counted["piece"].to_pylist(), counted["hits"].to_pylist()):
+        table[piece * size:(piece + 1) * size] = np.frombuffer(hits, np.int64)
     return table
 
 
+def _profile(found: np.ndarray) -> bytes:
+    """How many shingles fall in each of 256 classes, up to 255."""
+    classes = (found >> np.uint64(20)).astype(np.int64) & ((1 << PROFILE_BITS) - 1)
+    return np.minimum(np.bincount(classes, minlength=1 << PROFILE_BITS), 255).astype(np.uint8).tobytes()
+
+
+def _plausible(percent: int):
+    """Keep pairs whose profiles allow enough common shingles: no class can share more than its smaller count."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(len(batch), -1).astype(np.int32)
+                    for c in ("profile_a", "profile_b"))
+            most = np.minimum(x, y).sum(axis=1)
+            total = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+            full = np.minimum(x, y).max(axis=1, initial=0) == 255
+            yield batch.select(["a", "b"]).filter(pa.array(full | (most * 100 >= (total - most) * percent)))
+
+    return keep
+
+
 def _chosen_prefix(found: np.ndarray, counts: np.ndarray, usual: float, hot: float, bits: int,
                    percent: int) -> tuple[int, np.ndarray]:
     """The demand of one document and the shingles of its prefix; the last bit of a shingle marks a hot one."""
@@ -103,7 +150,7 @@ def _chosen_prefix(found: np.ndarray, counts: np.ndarray, usual: float, hot: flo
 
 
 def _prefixes(documents: DataFrame, counts: np.ndarray, n_docs: int, width: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, digest of the set, demand and the prefix shingles."""
+    """doc_id, n_shingles, digest and profile of the set, demand and the prefix shingles."""
     bits = int(len(counts)).bit_length() - 1
     usual = float(counts.mean() + 4 * np.sqrt(counts.mean()))
     hot = usual + max(1000, n_docs / HOT_SHARE)
@@ -112,29 +159,33 @@ def _prefixes(documents: DataFrame, counts: np.ndarray, n_docs: int, width: int,
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in text_slices(batches):
-            sizes, digests, demands, prefixes = [], [], [], []
+            sizes, digests, profiles, demands, prefixes = [], [], [], [], []
             for hashes in _shingles_of(batch["text"], width, known):
                 found = np.unique(hashes)
                 demand, prefix = (_chosen_prefix(found, shared.value, usual, hot, bits, percent)
                                   if len(found) else (0, found.view(np.int64)))
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
+                profiles.append(_profile(found))
                 demands.append(demand)
                 prefixes.append(prefix)
             offsets = np.cumsum([0, *map(len, prefixes)])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(prefixes)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(demands, pa.int32()), lists],
-                ["doc_id", "n_shingles", "digest", "demand", "prefix"])
+                 pa.array(profiles, pa.binary()), pa.array(demands, pa.int32()), lists],
+                ["doc_id", "n_shingles", "digest", "profile", "demand", "prefix"])
 
     return _texts(documents).mapInArrow(
-        cut, "doc_id long, n_shingles long, digest binary, demand int, prefix array<long>")
+        cut, "doc_id long, n_shingles long, digest binary, profile binary, demand int, prefix array<long>")
 
 
-def _linked(pairs: DataFrame, documents: DataFrame, width: int, percent: int, steps: StepTables,
+def _linked(pairs: DataFrame, documents: DataFrame, cut: DataFrame, width: int, percent: int, steps: StepTables,
             name: str) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough, with ``shared`` and ``together`` sizes."""
+    """The pairs (a, b) whose whole shingle sets are similar enough, with ``shared`` and ``together`` sizes.
+
+    Pairs that their profiles rule out go first; texts are read for the others only.
+    """
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -144,7 +195,11 @@ def _linked(pairs: DataFrame, documents: DataFrame, width: int, percent: int, st
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets)))], ["id", "found"])
 
-    pairs = steps.save(pairs, f"{name}-pairs")
+    known = cut.filter(F.col("n_shingles") > 0)
+    for end in ("a", "b"):
+        pairs = pairs.join(known.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"n_{end}"),
+                                        F.col("profile").alias(f"profile_{end}")), end)
+    pairs = steps.save(pairs.mapInArrow(_plausible(percent), "a long, b long").distinct(), f"{name}-pairs")
     wanted = steps.save(pairs.select(F.col("a").alias("doc_id")).unionByName(
         pairs.select(F.col("b").alias("doc_id"))).distinct(), f"{name}-ids")
     sets = steps.save(_texts(documents).join(wanted, "doc_id", "left_semi").mapInArrow(
@@ -185,21 +240,24 @@ def similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS,
         Window.unboundedPreceding, Window.unboundedFollowing)
     met = steps.save(
         placed.withColumns({"lead": F.first("id").over(alike), "lead_demand": F.first("demand").over(alike),
+                            "lead_shingles": F.first("n_shingles").over(alike),
                             "_rows": F.count(F.lit(1)).over(alike)})
         .filter((F.col("_rows") > 1) | hot).drop("_rows", "part"), "met")
 
     firsts = met.filter(hot & (F.col("id") == F.col("lead")))
     first = firsts.groupBy("shingle").agg(F.min(F.struct("n_shingles", "id", "demand")).alias("_first"))
     tops = firsts.join(first, "shingle").select(
-        "id", "demand", F.col("_first.id").alias("lead"), F.col("_first.demand").alias("lead_demand"))
-    stars = (met.select("id", "demand", "lead", "lead_demand").unionByName(tops)
-             .filter(F.col("id") != F.col("lead")).groupBy("id", "lead")
+        "id", "demand", F.col("_first.id").alias("lead"), F.col("_first.demand").alias("lead_demand"),
+        "n_shingles", F.col("_first.n_shingles").alias("lead_shingles"))
+    stars = (met.select(tops.columns).unionByName(tops)
+             .filter((F.col("id") != F.col("lead"))
+                     & _sizes_fit("n_shingles", "lead_shingles", threshold_percent)).groupBy("id", "lead")
              .agg(F.count(F.lit(1)).alias("_met"), F.min(F.least("demand", "lead_demand")).alias("_need"))
              .filter(F.col("_met") >= F.col("_need")).select(F.col("lead").alias("a"), F.col("id").alias("b")))
-    links = steps.save(_linked(stars, documents, width, threshold_percent, steps, "stars").select("a", "b"), "links")
+    links = steps.save(_linked(stars, documents, cut, width, threshold_percent, steps, "stars").select("a", "b"), "links")
 
-    rest = _pairs_between_components(met, component_roots(links))
-    more = steps.save(_linked(rest, documents, width, threshold_percent, steps, "rest").select("a", "b"), "more-links")
+    rest = _pairs_between_components(met, component_roots(links), threshold_percent)
+    more = steps.save(_linked(rest, documents, cut, width, threshold_percent, steps, "rest").select("a", "b"), "more-links")
     roots = component_roots(links.unionByName(more))
     named = kinds.join(roots, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "id").alias("component_id"))
@@ -208,24 +266,31 @@ def similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS,
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _pairs_between_components(met: DataFrame, roots: DataFrame) -> DataFrame:
+def _sizes_fit(a: str, b: str, percent: int) -> Column:
+    """Sets can only be similar enough if their sizes are."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
+
+def _pairs_between_components(met: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that share enough prefix shingles and are not yet connected.
 
     Of the components that meet in a shingle, one is the largest; every pair
     between components has a member outside it, so only those look for partners.
     """
-    here = met.select("shingle", "id", "demand").join(roots, F.col("id") == F.col("node"), "left").select(
-        "shingle", "id", "demand", F.coalesce("root", "id").alias("root"))
+    here = met.select("shingle", "id", "demand", "n_shingles").join(roots, F.col("id") == F.col("node"), "left").select(
+        "shingle", "id", "demand", "n_shingles", F.coalesce("root", "id").alias("root"))
     largest = (here.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("_n"))
                .groupBy("shingle").agg(F.max_by("root", "_n").alias("largest"), F.count(F.lit(1)).alias("_roots"))
                .filter(F.col("_roots") > 1).select("shingle", "largest"))
     mixed = here.join(largest, "shingle")
     x = mixed.filter(F.col("root") != F.col("largest")).select(
-        "shingle", F.col("id").alias("x"), F.col("root").alias("x_root"), F.col("demand").alias("x_demand"))
+        "shingle", F.col("id").alias("x"), F.col("root").alias("x_root"), F.col("demand").alias("x_demand"),
+        F.col("n_shingles").alias("x_shingles"))
     y = mixed.select("shingle", F.col("id").alias("y"), F.col("root").alias("y_root"),
-                     F.col("demand").alias("y_demand"), (F.col("root") == F.col("largest")).alias("_in"))
+                     F.col("demand").alias("y_demand"), F.col("n_shingles").alias("y_shingles"), (F.col("root") == F.col("largest")).alias("_in"))
     return (x.join(y, "shingle").filter(
-                (F.col("x_root") != F.col("y_root")) & (F.col("_in") | (F.col("x") < F.col("y"))))
+                (F.col("x_root") != F.col("y_root")) & (F.col("_in") | (F.col("x") < F.col("y")))
+                & _sizes_fit("x_shingles", "y_shingles", percent))
             .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
             .agg(F.count(F.lit(1)).alias("_met"), F.min(F.least("x_demand", "y_demand")).alias("_need"))
             .filter(F.col("_met") >= F.col("_need")).select("a", "b"))

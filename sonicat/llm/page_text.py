@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonicat.llm.words import text_slices
@@ -217,7 +217,7 @@ def main_text(page: str, path: list[str]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def _host() -> F.Column:
+def _host() -> Column:
     return F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"://([^/?#]*)", 1)), F.lit(""))
 
 
