@@ -36,7 +36,9 @@ THRESHOLD_PERCENT = 75
 COUNTER_BITS = 20
 COUNTER_PIECE = 1 << 16
 ADDED_PARTS = 64
-LARGEST_DEMAND = 8
+LARGEST_DEMAND = 16
+#: Partners that a shingle is expected to have beyond those that the counters can tell from noise.
+UNSEEN_PARTNERS = 0.05
 HOT_SHARE = 500
 HOT_PARTS = 32
 PROFILE_BITS = 8
@@ -140,7 +142,7 @@ def _chosen_prefix(found: np.ndarray, counts: np.ndarray, usual: float, hot: flo
     size = len(found)
     must = -(-percent * size // 100)
     demands = np.arange(1, min(LARGEST_DEMAND, must) + 1)
-    partners = np.cumsum(np.maximum(hits[order] - usual, 0))
+    partners = np.cumsum(np.maximum(hits[order] - usual, 0) + UNSEEN_PARTNERS)
     lengths = size - must + demands
     cost = lengths + partners[lengths - 1] * (1 + size / 16 / demands)
     demand = int(demands[np.argmin(cost)])
@@ -239,21 +241,19 @@ def similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS,
     alike = Window.partitionBy("shingle", "part").orderBy("n_shingles", "id").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     met = steps.save(
-        placed.withColumns({"lead": F.first("id").over(alike), "lead_demand": F.first("demand").over(alike),
-                            "lead_shingles": F.first("n_shingles").over(alike),
+        placed.withColumns({"lead": F.first("id").over(alike), "lead_shingles": F.first("n_shingles").over(alike),
                             "_rows": F.count(F.lit(1)).over(alike)})
-        .filter((F.col("_rows") > 1) | hot).drop("_rows", "part"), "met")
+        .filter((F.col("_rows") > 1) | hot)
+        .withColumn("holders", F.when(hot, F.lit((1 << 63) - 1)).otherwise(F.col("_rows"))).drop("_rows", "part"), "met")
 
     firsts = met.filter(hot & (F.col("id") == F.col("lead")))
-    first = firsts.groupBy("shingle").agg(F.min(F.struct("n_shingles", "id", "demand")).alias("_first"))
+    first = firsts.groupBy("shingle").agg(F.min(F.struct("n_shingles", "id")).alias("_first"))
     tops = firsts.join(first, "shingle").select(
-        "id", "demand", F.col("_first.id").alias("lead"), F.col("_first.demand").alias("lead_demand"),
-        "n_shingles", F.col("_first.n_shingles").alias("lead_shingles"))
+        "id", F.col("_first.id").alias("lead"), "n_shingles", F.col("_first.n_shingles").alias("lead_shingles"))
     stars = (met.select(tops.columns).unionByName(tops)
              .filter((F.col("id") != F.col("lead"))
-                     & _sizes_fit("n_shingles", "lead_shingles", threshold_percent)).groupBy("id", "lead")
-             .agg(F.count(F.lit(1)).alias("_met"), F.min(F.least("demand", "lead_demand")).alias("_need"))
-             .filter(F.col("_met") >= F.col("_need")).select(F.col("lead").alias("a"), F.col("id").alias("b")))
+                     & _sizes_fit("n_shingles", "lead_shingles", threshold_percent))
+             .select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct())
     links = steps.save(_linked(stars, documents, cut, width, threshold_percent, steps, "stars").select("a", "b"), "links")
 
     rest = _pairs_between_components(met, component_roots(links), threshold_percent)
@@ -276,21 +276,27 @@ def _pairs_between_components(met: DataFrame, roots: DataFrame, percent: int) ->
 
     Of the components that meet in a shingle, one is the largest; every pair
     between components has a member outside it, so only those look for partners.
+
+    A pair that must share m shingles has its rarest common one below m - 1
+    others in both prefixes, by the true number of holders. Meetings in more
+    frequent shingles than that are not needed to find the pair.
     """
-    here = met.select("shingle", "id", "demand", "n_shingles").join(roots, F.col("id") == F.col("node"), "left").select(
-        "shingle", "id", "demand", "n_shingles", F.coalesce("root", "id").alias("root"))
+    commoner = Window.partitionBy("id").orderBy(F.desc("holders"), "shingle")
+    met = met.withColumn("above", F.row_number().over(commoner) - 1)
+    here = met.join(roots, F.col("id") == F.col("node"), "left").select(
+        "shingle", "id", "demand", "n_shingles", "above", F.coalesce("root", "id").alias("root"))
     largest = (here.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("_n"))
                .groupBy("shingle").agg(F.max_by("root", "_n").alias("largest"), F.count(F.lit(1)).alias("_roots"))
                .filter(F.col("_roots") > 1).select("shingle", "largest"))
     mixed = here.join(largest, "shingle")
     x = mixed.filter(F.col("root") != F.col("largest")).select(
         "shingle", F.col("id").alias("x"), F.col("root").alias("x_root"), F.col("demand").alias("x_demand"),
-        F.col("n_shingles").alias("x_shingles"))
+        F.col("n_shingles").alias("x_shingles"), F.col("above").alias("x_above"))
     y = mixed.select("shingle", F.col("id").alias("y"), F.col("root").alias("y_root"),
-                     F.col("demand").alias("y_demand"), F.col("n_shingles").alias("y_shingles"), (F.col("root") == F.col("largest")).alias("_in"))
+                     F.col("demand").alias("y_demand"), F.col("n_shingles").alias("y_shingles"),
+                     F.col("above").alias("y_above"), (F.col("root") == F.col("largest")).alias("_in"))
     return (x.join(y, "shingle").filter(
                 (F.col("x_root") != F.col("y_root")) & (F.col("_in") | (F.col("x") < F.col("y")))
-                & _sizes_fit("x_shingles", "y_shingles", percent))
-            .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .agg(F.count(F.lit(1)).alias("_met"), F.min(F.least("x_demand", "y_demand")).alias("_need"))
-            .filter(F.col("_met") >= F.col("_need")).select("a", "b"))
+                & _sizes_fit("x_shingles", "y_shingles", percent)
+                & (F.least("x_above", "y_above") >= F.least("x_demand", "y_demand") - 1))
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
