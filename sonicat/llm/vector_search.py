@@ -58,7 +58,7 @@ class CoverTree:
             start, end = self.starts[node], self.ends[node]
             if end - start <= leaf or reach == 0:
                 continue
-            rest, at, reach = self.order[start:end], start, reach / 2
+            rest, at, reach = self.order[start:end].copy(), start, reach / 2
             while len(rest):
                 centre = vectors[rest[0]] if at > start else self.centres[node]
                 far = np.sqrt(((vectors[rest] - centre) ** 2).sum(axis=1))
@@ -103,8 +103,10 @@ def search_trees(queries: CoverTree, query_ids: np.ndarray, rows: CoverTree, row
 
     def bounds(q: int, nodes: list[int]) -> np.ndarray:
         centre, radius = queries.centres[q], queries.radii[q]
-        return (rows.centres[nodes] @ centre + rows.norms[nodes] * radius + queries.norms[q] * rows.radii[nodes]
-                + radius * rows.radii[nodes]) * (1 + 1e-9) + 1e-6 * (1 + rows.norms[nodes] * queries.norms[q])
+        reach = (rows.norms[nodes] + rows.radii[nodes]) * (queries.norms[q] + radius)
+        most = (rows.centres[nodes] @ centre + rows.norms[nodes] * radius + queries.norms[q] * rows.radii[nodes]
+                + radius * rows.radii[nodes])
+        return most + 1e-9 * reach + 1e-3  # more than rounding can take away
 
     waiting = [(0, 0, np.inf)]
     while waiting:

@@ -131,7 +131,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     bytes. ``folder`` must be storage that all executors share. The payload is
     the html in UTF-8, empty for NULL. Of equal payloads of at least
     LEAST_SHARED_BYTES, the one with the largest page_id is stored and the
-    others revisit it; smaller ones are all stored, as are pages without an id.
+    others revisit it, among them any page without an id; smaller ones are all
+    stored.
     A task that runs twice writes other files; the index names those that count.
     """
     spark = pages.sparkSession
@@ -165,7 +166,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     stored = (placed.filter((F.length("payload") >= LEAST_SHARED_BYTES) & F.col("page_id").isNotNull())
               .groupBy("digest").agg(F.max("page_id").alias("_stored"), F.count(F.lit(1)).alias("_times"))
               .filter("_times > 1").select("digest", "_stored"))
-    other = F.when(F.col("page_id") != F.col("_stored"), F.col("_stored"))
+    other = F.when(~F.col("page_id").eqNullSafe(F.col("_stored")), F.col("_stored"))
     return placed.join(stored, "digest", "left").select(
         "page_id", "url", "payload", "digest", other.alias("stored")).mapInArrow(write, INDEX)
 
