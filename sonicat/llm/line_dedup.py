@@ -32,26 +32,36 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = "struct<doc_id:long,line:int>"
 
 
-def _placed(hashes: np.ndarray, first: int = 0) -> np.ndarray:
-    """Hashes of words at places from ``first`` on; their sum stands for the sequence."""
-    places = np.arange(first + 1, first + 1 + len(hashes)).astype(np.uint64)
-    mixed = hashes ^ (places * _STEP)
+def _placed(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Hashes of words at their places in a line; their sum stands for the sequence."""
+    mixed = hashes ^ ((places + 1).astype(np.uint64) * _STEP)
     mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return mixed ^ (mixed >> np.uint64(29))
 
 
-def halves(hashes: np.ndarray) -> list[int]:
-    """Keys of the first and second half of a line, as it is and as if one word were inserted in it."""
+def line_keys(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of many lines at once, given the hashes of all their words and their numbers of words.
+
+    The first result stands for the whole line; the second has four keys per
+    line: of its first and second half, as it is and as if one word were inserted in it.
+    """
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    place = np.arange(len(hashes)) - np.repeat(starts, sizes)
+    forward = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_placed(hashes, place))])
+    backward = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_placed(hashes, np.repeat(sizes, sizes) - 1 - place))])
     keys = []
-    for size in (len(hashes), len(hashes) - 1):
-        for k, part in enumerate((hashes[:size // 2], hashes[len(hashes) - (size - size // 2):])):
-            keys.append(int(_placed(np.array([*part, size, k], np.uint64)).sum().view(np.int64)))
-    return keys
+    for size in (sizes, sizes - 1):
+        first, second = size // 2, size - size // 2
+        keys.append(_placed(forward[starts + first] - forward[starts], 2 * size))
+        keys.append(_placed(backward[ends] - backward[ends - second], 2 * size + 1))
+    return forward[ends] - forward[starts], np.stack(keys, axis=1)
 
 
 def variants(hashes: np.ndarray) -> np.ndarray:
     """The hash of the line without its k-th word, for every k."""
-    kept, moved = _placed(hashes), _placed(hashes, -1)
+    places = np.arange(len(hashes))
+    kept, moved = _placed(hashes, places), _placed(hashes, places - 1)
     before = np.cumsum(kept) - kept
     after = moved.sum() - np.cumsum(moved)
     return before + after
@@ -68,19 +78,23 @@ def near_copy(a: list[bytes], b: list[bytes]) -> bool:
 def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = WordHashes()
     for batch in text_slices(batches):
-        docs, numbers, keys, parts = [], [], [], []
+        docs, numbers, words, sizes = [], [], [], []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             for number, line in enumerate((text.as_py() or b"").split(b"\n")):
-                words = line.split()
-                if len(words) >= LEAST_WORDS:
-                    hashes = known.of(words)
+                found = line.split()
+                if len(found) >= LEAST_WORDS:
                     docs.append(doc_id)
                     numbers.append(number)
-                    keys.append(int(_placed(hashes).sum().view(np.int64)))
-                    parts.append(halves(hashes) if len(words) >= LEAST_NEAR_WORDS else [])
+                    words += found
+                    sizes.append(len(found))
+        sizes = np.array(sizes, np.int64)
+        whole, halves = line_keys(known.of(words), sizes)
+        near = sizes >= LEAST_NEAR_WORDS
+        offsets = pa.array(np.concatenate([[0], np.cumsum(near * halves.shape[1])]).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(keys, pa.int64()),
-             pa.array(parts, pa.list_(pa.int64()))], ["doc_id", "line", "whole", "halves"])
+            [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(whole.view(np.int64)),
+             pa.ListArray.from_arrays(offsets, pa.array(halves[near].ravel().view(np.int64)))],
+            ["doc_id", "line", "whole", "halves"])
 
 
 def _variant_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,10 +106,10 @@ def _variant_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             lines = text.as_py().split(b"\n")
             for number in wanted:
                 hashes = known.of(lines[number].split())
-                cut = variants(hashes)
+                places, cut = np.arange(len(hashes)), variants(hashes)
                 rows.append({"place": {"doc_id": doc_id, "line": number}, "text": lines[number],
-                             "whole": int(_placed(hashes).sum().view(np.int64)), "cut": cut.view(np.int64).tolist(),
-                             "replaced": _placed(cut).view(np.int64).tolist()})
+                             "whole": int(_placed(hashes, places).sum().view(np.int64)), "cut": cut.view(np.int64).tolist(),
+                             "replaced": _placed(cut, places).view(np.int64).tolist()})
         yield pa.RecordBatch.from_pylist(rows, pa.schema([
             ("place", pa.struct([("doc_id", pa.int64()), ("line", pa.int32())])), ("text", pa.binary()),
             ("whole", pa.int64()), ("cut", pa.list_(pa.int64())), ("replaced", pa.list_(pa.int64()))]))
