@@ -150,7 +150,7 @@ def area_artists_by_span(artist_dump: DataFrame, area_dump: DataFrame, area_id:
                          n: int = 12) -> DataFrame:
     """The ``n`` artists of one area with the longest end-minus-begin year span.
 
-    Span is NULL when either year is; NULL spans sort last, ties by artist id.
+    Span is NULL when either year is, or when it exceeds a bigint; NULL spans sort last, ties by artist id.
     The years are shown as written (sentinel to NULL).
     """
     artists = artist_dump.select(
@@ -159,7 +159,7 @@ def area_artists_by_span(artist_dump: DataFrame, area_dump: DataFrame, area_id:
         as_text(artist_dump, "begin_year").alias("begin_date"),
         as_text(artist_dump, "end_year").alias("end_date"),
         as_bigint(artist_dump, "area_id").alias("area_id"),
-        (as_bigint(artist_dump, "end_year") - as_bigint(artist_dump, "begin_year")).alias("span"),
+        F.try_subtract(as_bigint(artist_dump, "end_year"), as_bigint(artist_dump, "begin_year")).alias("span"),
     ).filter(F.col("area_id") == F.lit(area_id))
     areas = clean_area(area_dump).select("area_id", "area_name").filter(F.col("area_id") == F.lit(area_id))
     return (artists.join(areas, "area_id")
@@ -289,7 +289,7 @@ def popular_release_languages(release_dump: DataFrame, code_dump: DataFrame, mor
 def longest_lived_labels(label_dump: DataFrame) -> DataFrame:
     """Every label tied for the greatest end-minus-begin year span (``ended`` not consulted)."""
     labels = clean_label(label_dump).select(
-        "label_name", "begin_year", "end_year", (F.col("end_year") - F.col("begin_year")).alias("duration"))
+        "label_name", "begin_year", "end_year", F.try_subtract("end_year", "begin_year").alias("duration"))
     longest = labels.agg(F.max("duration")).scalar()
     return labels.filter(F.col("duration") == longest)
 
@@ -358,6 +358,12 @@ def run_recordings_by_recent_artists(spark: SparkSession, source: str) -> DataFr
     return recordings_by_recent_artists(cat.table("artist_dump"), cat.table("recording_dump"))
 
 
+def _published(view: str, df: DataFrame) -> DataFrame:
+    """A report that is also registered as a view, replacing an earlier one."""
+    df.createOrReplaceTempView(view)
+    return df
+
+
 def run_places_in_area(spark: SparkSession, source: str) -> DataFrame:
     cat = Catalogue(spark, source)
     return places_in_area(cat.table("area_dump"), cat.table("place_dump"))
@@ -365,7 +371,7 @@ def run_places_in_area(spark: SparkSession, source: str) -> DataFrame:
 
 def run_artist_gender_counts(spark: SparkSession, source: str) -> DataFrame:
     cat = Catalogue(spark, source)
-    return artist_gender_counts(cat.table("artist_dump"), cat.table("code_dump"))
+    return _published("v_artist_genders", artist_gender_counts(cat.table("artist_dump"), cat.table("code_dump")))
 
 
 def run_long_place_names(spark: SparkSession, source: str) -> DataFrame:
@@ -385,7 +391,7 @@ def run_popular_release_languages(spark: SparkSession, source: str) -> DataFrame
 
 def run_top_artist_cities(spark: SparkSession, source: str) -> DataFrame:
     cat = Catalogue(spark, source)
-    return top_artist_cities(cat.table("artist_dump"), cat.table("area_dump"))
+    return _published("v_ten_artist_cities", top_artist_cities(cat.table("artist_dump"), cat.table("area_dump")))
 
 
 def run_longest_lived_labels(spark: SparkSession, source: str) -> DataFrame:
@@ -404,7 +410,7 @@ def run_long_recordings(spark: SparkSession, source: str) -> DataFrame:
 
 def run_top_recording_artists(spark: SparkSession, source: str) -> DataFrame:
     cat = Catalogue(spark, source)
-    return top_recording_artists(cat.table("recording_dump"), cat.table("artist_dump"))
+    return _published("v_most_recording_artists", top_recording_artists(cat.table("recording_dump"), cat.table("artist_dump")))
 
 
 def run_top_album_artists(spark: SparkSession, source: str) -> DataFrame:

@@ -76,8 +76,10 @@ def parse_json_documents(lines: DataFrame, schema: StructType) -> DataFrame:
     keys = F.regexp_extract_all(value, F.lit(_KEY_PATTERN), 1)
     spelled_exactly = F.size(F.array_except(keys, exact)) == 0
     doc = F.when(spelled_exactly, F.from_json(value, schema)).otherwise(parse_json_text(value, schema))
-    top = F.from_json(value, _TEXT_MAP)
-    return lines.select(doc.alias("_doc"), top.isNotNull().alias("_good"))
+    # As the only item of a list, an object with text after it is malformed, and two objects are two items.
+    alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{_TEXT_MAP}>")
+    good = F.coalesce((F.size(alone) == 1) & F.get(alone, 0).isNotNull(), F.lit(False))
+    return lines.select(doc.alias("_doc"), good.alias("_good"))
 
 
 def load_json_documents(spark: SparkSession, path: str, schema: StructType, table_name: str, out: str,

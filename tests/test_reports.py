@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sonicat.plans import reports
 from tests.conftest import assert_same_as_oracle
@@ -74,3 +75,20 @@ def test_orphan_candidates_bounded_plan_matches_brute_force(spark):
         return tuple((v is not None, v) for v in row)
 
     assert got == sorted(brute, key=nulls_first)[:5]
+
+
+@pytest.mark.parametrize("run,view", [
+    (reports.run_artist_gender_counts, "v_artist_genders"),
+    (reports.run_top_artist_cities, "v_ten_artist_cities"),
+    (reports.run_top_recording_artists, "v_most_recording_artists"),
+])
+def test_single_reports_publish_their_view(spark, sf001, run, view):
+    spark.catalog.dropTempView(view)
+    assert sorted(run(spark, sf001).collect()) == sorted(spark.table(view).collect())
+
+
+def test_year_spans_beyond_a_bigint_are_unknown(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/label_dump.parquet")
+    far = labels.limit(1).withColumns({"begin_year": F.lit(str(-(1 << 63))), "end_year": F.lit(str((1 << 63) - 1))})
+    expected = reports.longest_lived_labels(labels).count()
+    assert reports.longest_lived_labels(labels.unionByName(far)).count() == expected

@@ -6,11 +6,12 @@ import json
 import uuid
 
 import pytest
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sonicat.schemas import ARTIST_DOC_DDL
 from sonicat.sources.delimited import BadRecordBudgetExceeded, load_delimited
-from sonicat.sources.documents import load_json_documents, read_xml_documents, write_xml_documents
+from sonicat.sources.documents import load_json_documents, parse_json_documents, read_xml_documents, write_xml_documents
 from sonicat.sources.inference import infer_positional_schema
 from sonicat.sources.publish import path_exists
 
@@ -90,3 +91,12 @@ def test_scan_and_create_once(spark, scratch):
     assert scan_table(spark, path).count() == 2
     spark.read.parquet(path).createOrReplaceTempView("scan_me")
     assert scan_table(spark, "SELECT k FROM scan_me WHERE k > 0").count() == 1
+
+
+def test_text_beside_a_json_object_makes_a_line_bad(spark):
+    rows = [('{"id": 1}', True), (' {"id": 1} ', True), ('{"id": 1} trailing', False), ('{"id": 1},{"id": 2}', False),
+            ('{"id": 1', False), ("[1]", False), ("", False), ("{}", True)]
+    lines = spark.createDataFrame(rows, "value string, expected boolean")
+    schema = StructType([StructField("id", LongType())])
+    good = [parse_json_documents(lines.filter(F.col("value") == v), schema).first()["_good"] for v, _ in rows]
+    assert good == [g for _, g in rows]
