@@ -104,11 +104,16 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = spark.sparkContext.broadcast(token_bytes(tokenizer))
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        for batch in text_slices(batches, "ids"):
-            texts = [b"".join(map(table.__getitem__, np.frombuffer(x or b"", "<u4").tolist()))
-                     for x in batch["ids"].to_pylist()]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+        sizes = np.array([len(t) for t in shared.value])
+        starts, joined = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(shared.value), np.uint8)
+        for batch in text_slices(batches, "ids", most_bytes=2 << 20):
+            rows = [x or b"" for x in batch["ids"].to_pylist()]
+            ids = np.frombuffer(b"".join(rows), "<u4")
+            ends = np.concatenate([[0], np.cumsum(sizes[ids])])
+            data = joined[np.repeat(starts[ids] - ends[:-1], sizes[ids]) + np.arange(ends[-1])]
+            edges = ends[np.cumsum([0, *(len(x) // 4 for x in rows)])].astype(np.int32)
+            texts = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(edges), pa.py_buffer(data)])
+            yield batch.append_column("decoded", texts)
 
     return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(
         decode, "doc_id long, n_tokens long, ids binary, decoded binary")
