@@ -4,23 +4,28 @@ The vocabulary comes as a rank file (one base64 token and its rank per line).
 It is turned into a model of the tokenizers library, whose texts are characters
 that stand for bytes. Any two neighbours whose joined bytes are a token may
 merge, the lowest rank first, so every way to split a token in two is a merge.
+
+Texts are split into words first, and no token crosses a word's edge. Few of the
+words of a corpus are new, so a task encodes each one once and remembers it.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer
+from tokenizers import Tokenizer
 from tokenizers.models import BPE
-from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sonicat.llm.words import text_slices
 from sonicat.session import ship_package
@@ -42,8 +47,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=4)
-def load_tokenizer(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Tokenizer:
-    """The tokenizer of a rank file; by default the multilingual one in the folder TOKENIZER_DIR."""
+def load_tokenizer(path: str | None = None) -> Tokenizer:
+    """The tokenizer of single words for a rank file; by default the multilingual one in the folder TOKENIZER_DIR."""
     ranks = read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     shown = byte_characters()
     name = {token: "".join(shown[b] for b in token) for token in ranks}
@@ -52,8 +57,7 @@ def load_tokenizer(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Tok
                     if token[:k] in ranks and token[k:] in ranks)
     model = BPE({name[t]: r for t, r in ranks.items()}, [m[3:] for m in merges], ignore_merges=True)
     tokenizer = Tokenizer(model)
-    tokenizer.pre_tokenizer = Sequence([Split(Regex(pattern), "isolated"),
-                                        ByteLevel(add_prefix_space=False, use_regex=False)])
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
     return tokenizer
 
 
@@ -71,12 +75,47 @@ def decoded_text(ids: Iterable[int], table: list[bytes]) -> str:
     return b"".join(table[i] for i in ids).decode("utf-8", "replace")
 
 
-def encode_texts(documents: DataFrame, tokenizer: Tokenizer, offsets: bool = False) -> DataFrame:
+class _KnownWords:
+    """The ids of each word met so far, and the places in the word where its tokens begin, both as bytes."""
+
+    MOST_CHARACTERS = 16_000_000
+
+    def __init__(self, tokenizer: Tokenizer, offsets: bool):
+        self.offsets, self.size = offsets, 0
+        self.encode = tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast
+        self.ids: dict[str, bytes] = {}
+        self.starts: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> None:
+        """Make sure that all these words are known; older ones are forgotten when they fill the memory."""
+        if self.size > self.MOST_CHARACTERS:
+            self.ids.clear()
+            self.starts.clear()
+            self.size = 0
+        new = [w for w in words if w not in self.ids]
+        for word, found in zip(new, self.encode(new, add_special_tokens=False)):
+            ids = found.ids
+            self.ids[word] = struct.pack(f"<{len(ids)}I", *ids)
+            if self.offsets:
+                self.starts[word] = np.array([start for start, _ in found.offsets], np.int32).tobytes()
+        self.size += sum(map(len, new))
+
+    def starts_in(self, words: list[str]) -> np.ndarray:
+        """The character at which each token of a text begins."""
+        lengths = np.array([len(w) for w in words], np.int64)
+        tokens = [len(self.ids[w]) // 4 for w in words]
+        inside = np.frombuffer(b"".join([self.starts[w] for w in words]), np.int32)
+        return inside + np.repeat(np.cumsum(lengths) - lengths, tokens).astype(np.int32)
+
+
+def encode_texts(documents: DataFrame, tokenizer: Tokenizer, offsets: bool = False,
+                 pattern: str = SPLIT_PATTERN) -> DataFrame:
     """doc_id, n_tokens and ids (little-endian unsigned 32-bit integers) of each row's whole text.
 
-    With ``offsets``, also starts: for each token, the character at which it
-    begins. A NULL or empty text has no tokens. Special tokens in a text are
-    ordinary text. Repeated rows give repeated results.
+    Every match of ``pattern`` is encoded by itself. With ``offsets``, also
+    starts: for each token, the character at which it begins. A NULL or empty
+    text has no tokens. Special tokens in a text are ordinary text. Repeated
+    rows give repeated results.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -84,13 +123,13 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, offsets: bool = Fal
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        run = shared.value.encode_batch if offsets else shared.value.encode_batch_fast
+        known, split = _KnownWords(shared.value, offsets), regex.compile(pattern).findall
         for batch in text_slices(batches, most_bytes=1 << 20):
-            found = run([t or "" for t in batch["text"].to_pylist()], add_special_tokens=False)
-            ids = [np.array(x.ids, "<u4") for x in found]
-            out = [batch["doc_id"], pa.array([len(x) for x in ids], pa.int64()),
-                   pa.array([x.tobytes() for x in ids], pa.binary())]
-            starts = [pa.array([[a for a, _ in x.offsets] for x in found], pa.list_(pa.int32()))] if offsets else []
+            texts = [split(t or "") for t in batch["text"].to_pylist()]
+            known.learn(set().union(*texts))
+            ids = [b"".join(map(known.ids.__getitem__, words)) for words in texts]
+            out = [batch["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
+            starts = [pa.array([known.starts_in(words) for words in texts], pa.list_(pa.int32()))] if offsets else []
             yield pa.RecordBatch.from_arrays(out + starts, ["doc_id", "n_tokens", "ids", "starts"][:len(out + starts)])
 
     columns = "doc_id long, n_tokens long, ids binary" + ", starts array<int>" * offsets
