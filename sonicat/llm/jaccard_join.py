@@ -113,10 +113,11 @@ def shingle_counts(documents: DataFrame, width: int = SHINGLE_WORDS, bits: int =
     return table
 
 
-def _profile(found: np.ndarray) -> bytes:
-    """How many shingles fall in each of 256 classes, up to 255."""
+def _profile(found: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """How many shingles fall in each of 256 classes, up to 255; and one bit per class, set where the number is odd."""
     classes = (found >> np.uint64(20)).astype(np.int64) & ((1 << PROFILE_BITS) - 1)
-    return np.minimum(np.bincount(classes, minlength=1 << PROFILE_BITS), 255).astype(np.uint8).tobytes()
+    sizes = np.bincount(classes, minlength=1 << PROFILE_BITS)
+    return np.minimum(sizes, 255).astype(np.uint8).tobytes(), np.packbits((sizes & 1).astype(np.uint8)).view(np.int64)
 
 
 def _plausible(percent: int):
@@ -152,7 +153,7 @@ def _chosen_prefix(found: np.ndarray, counts: np.ndarray, usual: float, hot: flo
 
 
 def _prefixes(documents: DataFrame, counts: np.ndarray, n_docs: int, width: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, digest and profile of the set, demand and the prefix shingles."""
+    """doc_id, n_shingles, digest, profile and odd classes of the set, demand and the prefix shingles."""
     bits = int(len(counts)).bit_length() - 1
     usual = float(counts.mean() + 4 * np.sqrt(counts.mean()))
     hot = usual + max(1000, n_docs / HOT_SHARE)
@@ -161,25 +162,27 @@ def _prefixes(documents: DataFrame, counts: np.ndarray, n_docs: int, width: int,
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in text_slices(batches):
-            sizes, digests, profiles, demands, prefixes = [], [], [], [], []
+            sizes, digests, profiles, odds, demands, prefixes = [], [], [], [], [], []
             for hashes in _shingles_of(batch["text"], width, known):
                 found = np.unique(hashes)
                 demand, prefix = (_chosen_prefix(found, shared.value, usual, hot, bits, percent)
                                   if len(found) else (0, found.view(np.int64)))
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-                profiles.append(_profile(found))
+                profile, odd = _profile(found)
+                profiles.append(profile)
+                odds.append(odd)
                 demands.append(demand)
                 prefixes.append(prefix)
             offsets = np.cumsum([0, *map(len, prefixes)])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(prefixes)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(profiles, pa.binary()), pa.array(demands, pa.int32()), lists],
-                ["doc_id", "n_shingles", "digest", "profile", "demand", "prefix"])
+                 pa.array(profiles, pa.binary()), pa.array(odds, pa.list_(pa.int64())), pa.array(demands, pa.int32()), lists],
+                ["doc_id", "n_shingles", "digest", "profile", "odd", "demand", "prefix"])
 
     return _texts(documents).mapInArrow(
-        cut, "doc_id long, n_shingles long, digest binary, profile binary, demand int, prefix array<long>")
+        cut, "doc_id long, n_shingles long, digest binary, profile binary, odd array<long>, demand int, prefix array<long>")
 
 
 def _linked(pairs: DataFrame, documents: DataFrame, cut: DataFrame, width: int, percent: int, steps: StepTables,
@@ -256,7 +259,7 @@ def similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS,
              .select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct())
     links = steps.save(_linked(stars, documents, cut, width, threshold_percent, steps, "stars").select("a", "b"), "links")
 
-    rest = _pairs_between_components(met, component_roots(links), threshold_percent)
+    rest = _pairs_between_components(met, cut, component_roots(links), threshold_percent)
     more = steps.save(_linked(rest, documents, cut, width, threshold_percent, steps, "rest").select("a", "b"), "more-links")
     roots = component_roots(links.unionByName(more))
     named = kinds.join(roots, F.col("id") == F.col("node"), "left").select(
@@ -271,7 +274,16 @@ def _sizes_fit(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _pairs_between_components(met: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _few_differ(a: str, b: str, sizes: tuple[str, str], percent: int) -> Column:
+    """Whether two sets can be similar enough, given the classes in which each holds an odd number of shingles.
+
+    A class that is odd in one set only holds a shingle that the other set lacks.
+    """
+    apart = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range((1 << PROFILE_BITS) // 64)), F.lit(0))
+    return apart * (100 + percent) <= (F.col(sizes[0]) + F.col(sizes[1])) * (100 - percent)
+
+
+def _pairs_between_components(met: DataFrame, cut: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that share enough prefix shingles and are not yet connected.
 
     Of the components that meet in a shingle, one is the largest; every pair
@@ -288,15 +300,16 @@ def _pairs_between_components(met: DataFrame, roots: DataFrame, percent: int) ->
     largest = (here.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("_n"))
                .groupBy("shingle").agg(F.max_by("root", "_n").alias("largest"), F.count(F.lit(1)).alias("_roots"))
                .filter(F.col("_roots") > 1).select("shingle", "largest"))
-    mixed = here.join(largest, "shingle")
+    mixed = here.join(largest, "shingle").join(cut.select(F.col("doc_id").alias("id"), "odd"), "id")
     x = mixed.filter(F.col("root") != F.col("largest")).select(
         "shingle", F.col("id").alias("x"), F.col("root").alias("x_root"), F.col("demand").alias("x_demand"),
-        F.col("n_shingles").alias("x_shingles"), F.col("above").alias("x_above"))
+        F.col("n_shingles").alias("x_shingles"), F.col("above").alias("x_above"), F.col("odd").alias("x_odd"))
     y = mixed.select("shingle", F.col("id").alias("y"), F.col("root").alias("y_root"),
                      F.col("demand").alias("y_demand"), F.col("n_shingles").alias("y_shingles"),
-                     F.col("above").alias("y_above"), (F.col("root") == F.col("largest")).alias("_in"))
+                     F.col("above").alias("y_above"), F.col("odd").alias("y_odd"), (F.col("root") == F.col("largest")).alias("_in"))
     return (x.join(y, "shingle").filter(
                 (F.col("x_root") != F.col("y_root")) & (F.col("_in") | (F.col("x") < F.col("y")))
                 & _sizes_fit("x_shingles", "y_shingles", percent)
+                & _few_differ("x_odd", "y_odd", ("x_shingles", "y_shingles"), percent)
                 & (F.least("x_above", "y_above") >= F.least("x_demand", "y_demand") - 1))
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
