@@ -12,9 +12,10 @@ documents. Its errors change only how much work is done, never the result.
 
 Groups of copies don't multiply into pairs. Equal sets collapse into one
 representative first. Then each shingle links its documents to the shortest of
-them only; after these links are verified, the documents that are already
-connected need no further comparison, and what remains are pairs between
-different components. No pair that could connect two components is left out.
+them only, and then each document to one neighbour; after these links are
+verified, the documents that are already connected need no further comparison,
+and what remains are pairs between different components. No pair that could
+connect two components is left out.
 """
 
 from __future__ import annotations
@@ -259,9 +260,11 @@ def similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS,
              .select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct())
     links = steps.save(_linked(stars, documents, cut, width, threshold_percent, steps, "stars").select("a", "b"), "links")
 
-    rest = _pairs_between_components(met, cut, component_roots(links), threshold_percent)
-    more = steps.save(_linked(rest, documents, cut, width, threshold_percent, steps, "rest").select("a", "b"), "more-links")
-    roots = component_roots(links.unionByName(more))
+    for name, pairs_of in (("chains", _neighbours), ("rest", _pairs_between_components)):
+        mixed = steps.save(_meetings_of_components(met, cut, component_roots(links)), f"{name}-mixed")
+        more = _linked(pairs_of(mixed, threshold_percent), documents, cut, width, threshold_percent, steps, name)
+        links = links.unionByName(steps.save(more.select("a", "b"), f"{name}-links"))
+    roots = component_roots(links)
     named = kinds.join(roots, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "id").alias("component_id"))
     return (cut.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
@@ -283,7 +286,37 @@ def _few_differ(a: str, b: str, sizes: tuple[str, str], percent: int) -> Column:
     return apart * (100 + percent) <= (F.col(sizes[0]) + F.col(sizes[1])) * (100 - percent)
 
 
-def _pairs_between_components(met: DataFrame, cut: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _meetings_of_components(met: DataFrame, cut: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of shingles that occur in several components, with the one that holds most of their documents."""
+    commoner = Window.partitionBy("id").orderBy(F.desc("holders"), "shingle")
+    met = met.withColumn("above", F.row_number().over(commoner) - 1)
+    here = met.join(roots, F.col("id") == F.col("node"), "left").select(
+        "shingle", "id", "demand", "n_shingles", "above", F.coalesce("root", "id").alias("root"))
+    largest = (here.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy("shingle").agg(F.max_by("root", "_n").alias("largest"), F.count(F.lit(1)).alias("_roots"))
+               .filter(F.col("_roots") > 1).select("shingle", "largest"))
+    return here.join(largest, "shingle").join(cut.select(F.col("doc_id").alias("id"), "odd"), "id")
+
+
+def _neighbours(mixed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents next to each other in a shingle, in an order of its own.
+
+    There are no more pairs than rows, yet they connect most of a large group whose
+    members are too far from its shortest one.
+    """
+    hot = F.col("shingle").bitwiseAND(F.lit(1)) == 1
+    shuffled = Window.partitionBy("shingle", F.when(hot, F.pmod(F.col("id"), F.lit(HOT_PARTS))).otherwise(0)).orderBy(
+        F.xxhash64("id", "shingle"), "id")
+    before = F.lag(F.struct("id", "root", "n_shingles", "odd")).over(shuffled)
+    near = mixed.withColumn("x", before).select(
+        F.col("x.id").alias("x"), F.col("x.root").alias("x_root"), F.col("x.n_shingles").alias("x_shingles"),
+        F.col("x.odd").alias("x_odd"), "id", "root", "n_shingles", "odd")
+    return near.filter((F.col("x_root") != F.col("root")) & _sizes_fit("x_shingles", "n_shingles", percent)
+                       & _few_differ("x_odd", "odd", ("x_shingles", "n_shingles"), percent)).select(
+        F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+
+
+def _pairs_between_components(mixed: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that share enough prefix shingles and are not yet connected.
 
     Of the components that meet in a shingle, one is the largest; every pair
@@ -293,14 +326,6 @@ def _pairs_between_components(met: DataFrame, cut: DataFrame, roots: DataFrame,
     others in both prefixes, by the true number of holders. Meetings in more
     frequent shingles than that are not needed to find the pair.
     """
-    commoner = Window.partitionBy("id").orderBy(F.desc("holders"), "shingle")
-    met = met.withColumn("above", F.row_number().over(commoner) - 1)
-    here = met.join(roots, F.col("id") == F.col("node"), "left").select(
-        "shingle", "id", "demand", "n_shingles", "above", F.coalesce("root", "id").alias("root"))
-    largest = (here.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy("shingle").agg(F.max_by("root", "_n").alias("largest"), F.count(F.lit(1)).alias("_roots"))
-               .filter(F.col("_roots") > 1).select("shingle", "largest"))
-    mixed = here.join(largest, "shingle").join(cut.select(F.col("doc_id").alias("id"), "odd"), "id")
     x = mixed.filter(F.col("root") != F.col("largest")).select(
         "shingle", F.col("id").alias("x"), F.col("root").alias("x_root"), F.col("demand").alias("x_demand"),
         F.col("n_shingles").alias("x_shingles"), F.col("above").alias("x_above"), F.col("odd").alias("x_odd"))
