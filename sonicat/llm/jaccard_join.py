@@ -322,19 +322,24 @@ def _pairs_between_components(mixed: DataFrame, percent: int) -> DataFrame:
     Of the components that meet in a shingle, one is the largest; every pair
     between components has a member outside it, so only those look for partners.
 
-    A pair that must share m shingles has its rarest common one below m - 1
-    others in both prefixes, by the true number of holders. Meetings in more
-    frequent shingles than that are not needed to find the pair.
+    A pair must share so many shingles in all. Of the prefix that ends first, only
+    as many may be missing from the other set as its size allows; the other ones, m
+    in number, stand in both prefixes. The rarest of them, by the true number of
+    holders, has m - 1 commoner ones in each. Meetings in more frequent shingles
+    than that are not needed to find the pair.
     """
+    spare = F.col("demand") - F.ceil(F.col("n_shingles") * percent / 100)
+    mixed = mixed.withColumn("spare", spare)
     x = mixed.filter(F.col("root") != F.col("largest")).select(
-        "shingle", F.col("id").alias("x"), F.col("root").alias("x_root"), F.col("demand").alias("x_demand"),
+        "shingle", F.col("id").alias("x"), F.col("root").alias("x_root"), F.col("spare").alias("x_spare"),
         F.col("n_shingles").alias("x_shingles"), F.col("above").alias("x_above"), F.col("odd").alias("x_odd"))
     y = mixed.select("shingle", F.col("id").alias("y"), F.col("root").alias("y_root"),
-                     F.col("demand").alias("y_demand"), F.col("n_shingles").alias("y_shingles"),
+                     F.col("spare").alias("y_spare"), F.col("n_shingles").alias("y_shingles"),
                      F.col("above").alias("y_above"), F.col("odd").alias("y_odd"), (F.col("root") == F.col("largest")).alias("_in"))
+    in_common = F.ceil((F.col("x_shingles") + F.col("y_shingles")) * percent / (100 + percent))
     return (x.join(y, "shingle").filter(
                 (F.col("x_root") != F.col("y_root")) & (F.col("_in") | (F.col("x") < F.col("y")))
                 & _sizes_fit("x_shingles", "y_shingles", percent)
                 & _few_differ("x_odd", "y_odd", ("x_shingles", "y_shingles"), percent)
-                & (F.least("x_above", "y_above") >= F.least("x_demand", "y_demand") - 1))
+                & (F.least("x_above", "y_above") >= in_common + F.least("x_spare", "y_spare") - 1))
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
