@@ -13,6 +13,7 @@ from sonicat.plans import (
     cleaning_jobs,
     derived_fields,
     graph_jobs,
+    linked_tables,
     nested_models,
     overlap_jobs,
     reports,
@@ -23,7 +24,7 @@ from sonicat.plans import (
 Runner = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (cleaning_jobs, derived_fields, catalogue_builds, nested_models, graph_jobs, audits, overlap_jobs,
-            sketch_jobs, classifier_jobs, stream_jobs, reports)
+            sketch_jobs, classifier_jobs, stream_jobs, reports, linked_tables)
 
 
 def all_jobs() -> dict[str, Runner]:

@@ -95,8 +95,7 @@ RELEASE_GROUP = EntitySpec(
 )
 URL = EntitySpec("url_dump", "URL", (("url_id", INT), ("link", TEXT)), "url_id")
 
-# Works are modeled too, but no work dump is delivered with the inputs; the
-# spec serves callers that have one.
+# Works are a job of their own: no other table refers to them.
 WORK = EntitySpec("work_dump", "Work", (("work_id", INT), ("work_name", TEXT), ("work_type", INT), ("comment", TEXT)),
                   "work_id")
 

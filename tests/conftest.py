@@ -67,7 +67,7 @@ def sql_file(name: str) -> str:
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in INPUT_TABLES:
+    for name in (*INPUT_TABLES, "work_dump"):
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
