@@ -45,15 +45,18 @@ def append_missing_parents(labels: DataFrame, allocated: DataFrame, relink: bool
     """Labels plus one stub row per allocated parent; optionally relink children.
 
     Relinking replaces ``par_id`` by the stub's id wherever (par_id, par_name)
-    equals an allocated pair, NULLs equal. The stub holds only its id and name.
+    equals an allocated pair, NULL ids equal. Labels that name no parent skip that
+    join, where they would all meet in one task. The stub holds only its id and name.
     """
     body = labels.select(*LABEL_COLUMNS)
     if relink:
-        body = (body.join(allocated, body["par_id"].eqNullSafe(allocated["old_id"])
-                          & body["par_name"].eqNullSafe(allocated["par_name"]), "left")
-                .select(body["label_id"], body["label_contact"], body["par_name"],
-                        F.coalesce(allocated["new_id"], body["par_id"]).alias("par_id"),
-                        body["label_name"], body["label_profile"]))
+        named = body.filter(F.col("par_name").isNotNull())
+        linked = (named.join(allocated, named["par_id"].eqNullSafe(allocated["old_id"])
+                             & (named["par_name"] == allocated["par_name"]), "left")
+                  .select(named["label_id"], named["label_contact"], named["par_name"],
+                          F.coalesce(allocated["new_id"], named["par_id"]).alias("par_id"),
+                          named["label_name"], named["label_profile"]))
+        body = linked.unionByName(body.filter(F.col("par_name").isNull()))
     stubs = allocated.select(
         F.col("new_id").alias("label_id"),
         F.lit(None).cast(StringType()).alias("label_contact"),
