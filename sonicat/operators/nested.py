@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sonicat.operators.linking import left_join_present
 from sonicat.schemas import FLAGGED_INCORRECT
 
 
@@ -142,5 +143,5 @@ def label_parent_pairs(kept: DataFrame) -> DataFrame:
     """
     labels = label_model(kept).select("label_id", "label_name", "par_id", "par_name")
     parents = labels.select(F.col("label_id").alias("_pid"), F.col("label_name").alias("parent_label_name"))
-    return (labels.join(parents, labels["par_id"] == parents["_pid"], "left")
+    return (left_join_present(labels, parents, "par_id", "_pid")
             .select("label_id", "label_name", "par_id", "par_name", "parent_label_name"))
