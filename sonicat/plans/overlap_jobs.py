@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonicat.operators import overlap
-from sonicat.operators.nested import kept_documents, label_model
+from sonicat.operators.nested import label_model, not_flagged
 from sonicat.operators.repair import missing_parents
 from sonicat.plans import reports
 from sonicat.schemas import ARTIST_DOCS, LABEL_DOCS
@@ -14,7 +14,9 @@ from sonicat.sources.tables import Catalogue
 
 
 def _kept(cat: Catalogue, name: str) -> DataFrame:
-    return kept_documents(cat.table(name))
+    """Documents not flagged as incorrect; repeats stay, as every job here works on distinct names or links."""
+    docs = cat.table(name)
+    return docs.filter(not_flagged(docs))
 
 
 def all_nested_label_names(kept_labels: DataFrame) -> DataFrame:
