@@ -27,7 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 def keep_new_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents without repeated lines; those of which nothing is left go."""
-    emptied = (F.col("n_dropped") > 0) & (F.trim("text") == "")
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
     cleaned = drop_repeated_lines(docs).filter(~F.coalesce(emptied, F.lit(False)))
     return cleaned.withColumn(
         "n_chars", F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("n_chars"))).select(docs.columns)

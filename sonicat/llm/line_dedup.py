@@ -9,6 +9,10 @@ rows grow with the text, not with the square of a group of copies.
 
 One changed word leaves the first or second half of a line as it was. Lines
 that share neither half with another line have no near copy and give no variants.
+
+Lines of a few words, such as headings, repeat in documents that are otherwise
+new, and stay there. In a document whose longer lines all repeat they go as
+well, so nothing is left of a copy.
 """
 
 from __future__ import annotations
@@ -23,12 +27,13 @@ from pyspark.sql import functions as F
 from sonicat.llm.words import WordHashes, text_slices
 from sonicat.session import StepTables, ship_package
 
-#: Shorter lines are never taken for copies.
+#: Shorter lines go only if no longer line of their document is new.
 LEAST_WORDS = 4
 #: Shorter lines must be equal to count as copies.
 LEAST_NEAR_WORDS = 10
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_LONG_LINE = rf"\S(?:\s++\S++){{{LEAST_WORDS - 1}}}"
 _PLACE = "struct<doc_id:long,line:int>"
 
 
@@ -82,7 +87,7 @@ def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             for number, line in enumerate((text.as_py() or b"").split(b"\n")):
                 found = line.split()
-                if len(found) >= LEAST_WORDS:
+                if found:
                     docs.append(doc_id)
                     numbers.append(number)
                     words += found
@@ -93,8 +98,8 @@ def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = pa.array(np.concatenate([[0], np.cumsum(near * halves.shape[1])]).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
             [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(whole.view(np.int64)),
-             pa.ListArray.from_arrays(offsets, pa.array(halves[near].ravel().view(np.int64)))],
-            ["doc_id", "line", "whole", "halves"])
+             pa.ListArray.from_arrays(offsets, pa.array(halves[near].ravel().view(np.int64))), pa.array(sizes < LEAST_WORDS)],
+            ["doc_id", "line", "whole", "halves", "short"])
 
 
 def _variant_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,17 +131,20 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """doc_id and line (from 0) of every line that repeats an earlier one, by document id and line number."""
+    """doc_id, line (from 0) and short of every line that repeats an earlier one, by document id and line number.
+
+    Short lines are those of fewer than LEAST_WORDS words; lines without words are left out.
+    """
     spark = documents.sparkSession
     ship_package(spark)
     steps = StepTables(spark)
     known = _texts(documents).filter("doc_id IS NOT NULL")
-    lines = steps.save(known.mapInArrow(_lines, "doc_id long, line int, whole long, halves array<long>"), "lines")
+    lines = steps.save(known.mapInArrow(_lines, "doc_id long, line int, whole long, halves array<long>, short boolean"), "lines")
     firsts = steps.save(lines.groupBy("whole").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("times"),
         F.first("halves").alias("halves")), "firsts")
     exact = (lines.join(firsts.filter("times > 1").select("whole", "first"), "whole")
-             .filter(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line"))
+             .filter(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line", "short"))
 
     parts = firsts.select("first", F.explode(F.array_distinct("halves")).alias("half"))
     shared = parts.groupBy("half").agg(F.count(F.lit(1)).alias("lines")).filter("lines > 1")
@@ -156,26 +164,32 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     near = (pairs.join(sought.select("place", "text"), "place")
             .join(sought.select(F.col("place").alias("earlier"), F.col("text").alias("other")), "earlier")
             .select("place.doc_id", "place.line", "text", "other").mapInArrow(_verified, "doc_id long, line int"))
-    return exact.unionByName(near).distinct()
+    return exact.unionByName(near.withColumn("short", F.lit(False))).distinct()
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without the lines that repeat an earlier line, and n_lines and n_dropped.
 
     Earlier means a smaller doc_id, or the same one and a smaller line number.
-    Lines of fewer than LEAST_WORDS words stay; those of fewer than
-    LEAST_NEAR_WORDS are copies only if their words are equal. White space
-    between words doesn't matter. A NULL text stays NULL, with no lines; an
-    empty one has one empty line. A text of which every line repeats becomes
-    empty. Rows without a doc_id stay as they are. Of rows with the same
-    doc_id, the same line numbers go.
+    Lines of fewer than LEAST_WORDS words stay while their document has a new
+    longer line; in a document of such lines only, they go if all of them
+    repeat. Lines of fewer than LEAST_NEAR_WORDS are copies only if their words
+    are equal. White space between words doesn't matter. A NULL text stays
+    NULL, with no lines; an empty one has one empty line. A text of which every
+    line repeats becomes empty. Rows without a doc_id stay as they are. Of rows
+    with the same doc_id, the same line numbers go.
     """
     dropped = repeated_lines(documents).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set("line").alias("_lines"))
+        F.collect_set(F.when(~F.col("short"), F.col("line"))).alias("_lines"),
+        F.collect_set(F.when(F.col("short"), F.col("line"))).alias("_short"))
     marked = documents.join(dropped, F.col("doc_id") == F.col("_id"), "left")
     lines = F.split("text", "\n")
+    new_long = F.exists(F.filter(lines, lambda _, k: ~F.array_contains("_lines", k)), lambda x: x.rlike(_LONG_LINE))
+    new_short = F.exists(F.filter(lines, lambda _, k: ~F.array_contains("_short", k)), lambda x: x.rlike(r"\S"))
+    copied = (F.coalesce(F.size("_short"), F.lit(0)) > 0) & ~F.when(F.size("_lines") > 0, new_long).otherwise(new_short)
+    marked = marked.withColumn("_lines", F.when(copied, F.concat("_lines", "_short")).otherwise(F.col("_lines")))
     kept = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("_lines", k)), "\n")
     return (marked.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
             .withColumn("n_dropped", F.coalesce(F.size("_lines"), F.lit(0)))
             .withColumn("text", F.when(F.col("n_dropped") > 0, kept).otherwise(F.col("text")))
-            .drop("_id", "_lines"))
+            .drop("_id", "_lines", "_short"))

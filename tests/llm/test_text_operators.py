@@ -10,7 +10,9 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sonicat.llm import line_dedup
 from sonicat.llm.byte_pairs import (SPLIT_PATTERN, decode_ids, decoded_text, encode_texts, load_tokenizer, read_ranks,
                                     token_bytes)
@@ -135,8 +137,13 @@ def repeated(texts):
     for at, (doc, number, line) in enumerate(lines):
         for _, _, other in lines[:at]:
             near = min(len(line), len(other)) >= line_dedup.LEAST_NEAR_WORDS and line_dedup.near_copy(line, other)
-            if len(line) >= line_dedup.LEAST_WORDS and (line == other or near):
+            if line and (line == other or near):
                 out.add((doc, number))
+    for doc in range(len(texts)):  # short lines go only with the rest of their document
+        here = {(n, len(x) >= line_dedup.LEAST_WORDS) for k, n, x in lines if k == doc and x}
+        long = {(doc, n) for n, is_long in here if is_long}
+        if not (long or {(doc, n) for n, _ in here}) <= out:
+            out -= {(doc, n) for n, is_long in here if not is_long}
     return out
 
 
@@ -147,14 +154,25 @@ def test_line_dedup_matches_all_pairs(spark):
         copy[k % 14:k % 14 + k % 2] = [f"w{k % 5}"] * (k % 4 > 1)
         lines.append(" ".join(copy))
     texts = [*ODD_TEXTS, *("\n".join(lines[k:k + 3] + ["short line", "a  b c  d e"]) for k in range(0, 40, 2))]
-    got = {(r.doc_id, r.line) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()}
-    assert got == repeated(texts)
+    got = repeated(texts)
+    found = line_dedup.repeated_lines(frame(spark, texts)).collect()
+    assert {(r.doc_id, r.line) for r in found if not r.short} == {
+        (k, n) for k, n in got if len(texts[k].split("\n")[n].encode().split()) >= line_dedup.LEAST_WORDS}
     for row in drop_repeated_lines(frame(spark, texts)).collect():
         text = texts[row.doc_id]
         kept = text and "\n".join(x for n, x in enumerate(text.split("\n")) if (row.doc_id, n) not in got)
         assert row.text == kept and row.digest == "kept"
 
 
+def test_nothing_is_left_of_copies_with_short_lines(spark):
+    first = "A title\n\nthis line has five words\n\nThe end"
+    texts = [first, first, "A title\nthis one is a new line\nThe end", "A title\nNew words\nthis line has five words",
+             "The end\nA title", "The end\nOther"]
+    docs = frame(spark, texts).withColumn("n_chars", F.char_length("text"))
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.keep_new_lines(spark, docs, "").collect()}
+    assert got == {k: (t, len(t)) for k, t in ((0, first), (2, texts[2]), (3, "New words"), (5, texts[5]))}
+
+
 def test_near_copy():
     assert line_dedup.near_copy([1, 2, 3], [1, 9, 3]) and line_dedup.near_copy([1, 2, 3], [1, 3])
     assert line_dedup.near_copy([1], [1]) and line_dedup.near_copy([2, 3], [1, 2, 3])
