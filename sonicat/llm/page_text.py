@@ -33,11 +33,13 @@ RAW = frozenset("script style noscript template iframe textarea title svg".split
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that aren't part of an article's text.
 ASIDE = frozenset("nav header footer aside form button select dialog head menu".split()) | RAW
-#: Words in class or id names of such elements.
+#: Class names, ids and roles of such elements.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar "
     "social sponsor sponsored subscribe widget".split())
+#: Elements that hold the article whatever their names; these often tell what else is on the page.
+NEVER_ASIDE = frozenset("html body main article".split())
 #: Elements that stand within a line of text.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
@@ -52,7 +54,6 @@ WALLS = frozenset("article aside body div footer header html main nav section ta
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_WORDS = re.compile(r"[a-z]+")
 
 
 @dataclass
@@ -68,7 +69,8 @@ class Element:
     @property
     def beside(self) -> bool:
         """Whether this element is never part of an article."""
-        return self.tag in ASIDE or not ASIDE_NAMES.isdisjoint(_WORDS.findall(self.names.lower()))
+        return self.tag in ASIDE or (
+            self.tag not in NEVER_ASIDE and not ASIDE_NAMES.isdisjoint(self.names.lower().split()))
 
     def elements(self) -> list[Element]:
         return [c for c in self.children if isinstance(c, Element)]

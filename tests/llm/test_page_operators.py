@@ -78,6 +78,12 @@ def test_wrapper_finds_the_slot():
     assert learn_wrapper([]) == []
 
 
+def test_names_of_the_whole_page_are_no_asides():
+    page = ("<html class='no-cookies'><body class='sidebar right-sidebar'><main id='menu'><article class='post comments'>"
+            "<p>One<div class='share-price'>Two</div><div class='wide Share'>Three</div></article></main></body></html>")
+    assert main_text(page, learn_wrapper([page])) == "One\nTwo"
+
+
 def test_page_text_of_odd_pages(spark):
     html = [None, "", "plain  text", "<article>a<p>b", "<p", "<div>" * 3000 + "deep", "<nav>x</nav>", "<article>x &lt;p&gt;"]
     pages = spark.createDataFrame([(k, None if k % 2 else "http://h/", h, 1) for k, h in enumerate(html)],
