@@ -1,17 +1,18 @@
 """Main text of web pages, by wrappers learned from pages of the same host.
 
-Pages of a host share a template. A few of them are parsed and their element
-trees aligned by simple tree matching. Elements that match on all of them are
-the template; among these, the slot is the deepest one that still holds most of
-the text that changes from page to page. Its path is the host's wrapper. Every
-page is then read through its wrapper: all blocks in the slot, except elements
-that never belong to an article, such as menus, forms and comments.
+Pages of a host share a template. Text that is the same wherever it occurs
+belongs to the template, as far as it lies outside articles. The slot is the
+deepest element that holds all other text; its path is the wrapper. Every page
+is then read through its wrapper: all blocks in the slot, except elements that
+never belong to an article, such as menus, forms and comments.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -24,8 +25,8 @@ from sonicat.session import StepTables, ship_package
 
 #: Pages that a host's wrapper is learned from: those of the smallest hashed ids.
 SAMPLE_PAGES = 6
-#: The slot holds at least this share of the changing text.
-LEAST_SHARE = 0.6
+#: Elements that can be the slot. What is in an article isn't divided further.
+HOLDERS = frozenset("html body main article section div center".split())
 
 #: Elements whose content isn't markup or isn't shown.
 RAW = frozenset("script style noscript template iframe textarea title svg".split())
@@ -54,6 +55,7 @@ WALLS = frozenset("article aside body div footer header html main nav section ta
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_LONG_NUMBER = re.compile(r"\d\d+")
 
 
 @dataclass
@@ -64,7 +66,9 @@ class Element:
 
     @property
     def key(self) -> str:
-        return f"{self.tag}.{self.names}" if self.names else self.tag
+        """The tag and names, without what differs from page to page, such as the number of a post."""
+        names = "" if self.tag in NEVER_ASIDE else _LONG_NUMBER.sub("#", self.names)
+        return f"{self.tag}.{names}" if names else self.tag
 
     @property
     def beside(self) -> bool:
@@ -75,9 +79,6 @@ class Element:
     def elements(self) -> list[Element]:
         return [c for c in self.children if isinstance(c, Element)]
 
-    def letters(self) -> int:
-        return sum(len(c) if isinstance(c, str) else 0 if c.beside else c.letters() for c in self.children)
-
 
 def parse(page: str) -> Element:
     """The element tree of a page, however broken; text stays as written."""
@@ -118,65 +119,43 @@ def parse(page: str) -> Element:
     return root
 
 
-def matched(a: Element, b: Element) -> tuple[int, list[tuple[Element, Element]]]:
-    """Simple tree matching: the most elements that two trees share in order, and the matched children."""
-    if a.key != b.key:
-        return 0, []
-    left, right = a.elements(), b.elements()
-    sizes = [[matched(x, y)[0] for y in right] for x in left]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in range(len(left)):
-        for j in range(len(right)):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + sizes[i][j])
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((left[i], right[j]))
-    return 1 + best[-1][-1], pairs[::-1]
-
-
-def _changing(element: Element, others: list[Element]) -> int:
-    """Letters of the element that differ on some other page, without elements beside the article."""
-    texts = [[t for t in e.children if isinstance(t, str)] for e in (element, *others)]
-    own = sum(len(t) for t in texts[0]) if any(t != texts[0] for t in texts[1:]) or not others else 0
-    partners = [dict((id(x), y) for x, y in matched(element, other)[1]) for other in others]
-    for child in element.elements():
-        if not child.beside:
-            found = [p[id(child)] for p in partners if id(child) in p]
-            own += child.letters() if len(found) < len(others) else _changing(child, found)
-    return own
+def outline(page: Element) -> dict[tuple[str, ...], str]:
+    """The text at each path of holders, without white space and elements beside the article."""
+    found = defaultdict(list)
 
+    def walk(element: Element, path: tuple[str, ...], whole: bool) -> None:
+        for child in element.children:
+            if isinstance(child, str):
+                found[path] += child.split()
+            elif not child.beside:
+                inner = not whole and child.tag in HOLDERS
+                walk(child, (*path, child.key) if inner else path, not inner or child.tag == "article")
 
-def learn_wrapper(pages: Iterable[str]) -> list[str]:
-    """Keys of the elements that lead from the top of a page to the slot of the main text.
+    walk(page, (), False)
+    return {path: "".join(words) for path, words in found.items() if words}
 
-    Pages that are copies of each other leave no changing text; all their text
-    then counts, as with a single page.
+
+def slot_path(changes: dict[tuple[str, ...], bool | None]) -> list[str]:
+    """The path of the slot, given whether the text at each path changes from page to page.
+
+    None stands for text without another page to compare it with. It counts as
+    changing, unless nothing is known to change; then the page's own article
+    is the slot, or its main element, or what holds all text.
     """
-    trees = [parse(page) for page in dict.fromkeys(pages)]
-    if not trees:
-        return []
-    here, others = max(trees, key=Element.letters), []
-    others = [t for t in trees if t is not here]
-    whole = _changing(here, others) or here.letters()
-    path: list[str] = []
-    while True:
-        partners = [dict((id(x), y) for x, y in matched(here, other)[1]) for other in others]
-        for child in here.elements():
-            found = [p[id(child)] for p in partners if id(child) in p]
-            if child.beside or child.tag in INLINE or child.tag == "p" or len(found) < len(others):
-                continue
-            if (_changing(child, found) or (not others and child.letters())) >= LEAST_SHARE * whole > 0:
-                here, others = child, found
-                path.append(child.key)
-                break
-        else:
-            return path
+    if any(changes.values()):
+        content = [path for path, change in changes.items() if change is not False or "article" in path]
+    else:
+        content = next((c for tag in ("article", "main") if (c := [p for p in changes if tag in p])), list(changes))
+    return list(os.path.commonprefix(content))
+
+
+def learn_wrapper(pages: Iterable[str]) -> list[str]:
+    """Keys of the elements that lead from the top of a page to the slot of the main text."""
+    texts = defaultdict(list)
+    for page in dict.fromkeys(pages):
+        for path, text in outline(parse(page)).items():
+            texts[path].append(text)
+    return slot_path({path: len(set(found)) > 1 if len(found) > 1 else None for path, found in texts.items()})
 
 
 def _slots(root: Element, path: list[str]) -> list[Element]:

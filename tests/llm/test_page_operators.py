@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
@@ -84,6 +85,17 @@ def test_names_of_the_whole_page_are_no_asides():
     assert main_text(page, learn_wrapper([page])) == "One\nTwo"
 
 
+@pytest.mark.parametrize("body", [
+    "<article><h1>Head {0}</h1><div class='body'>{1}</div></article>",
+    "<div class='first'>Part {0} {1}</div><div class='second'>More {0}</div>",
+    "<article><p>Intro</p><ul><li>{1}</li></ul></article>"])
+@pytest.mark.parametrize("count", [1, 4])
+def test_slot_holds_all_parts_of_an_article(body, count):
+    pages = [f"<body><nav>menu</nav>{body.format(k, f'text{k} ' * 30)}</body>" for k in range(count)]
+    got = main_text(pages[0], learn_wrapper(pages))
+    assert got.split() == re.sub("<nav>.*</nav>|<[^>]*>", " ", pages[0]).split()
+
+
 def test_page_text_of_odd_pages(spark):
     html = [None, "", "plain  text", "<article>a<p>b", "<p", "<div>" * 3000 + "deep", "<nav>x</nav>", "<article>x &lt;p&gt;"]
     pages = spark.createDataFrame([(k, None if k % 2 else "http://h/", h, 1) for k, h in enumerate(html)],
