@@ -2,8 +2,9 @@
 
 Pages of a host share a template. Text that is the same wherever it occurs
 belongs to the template, as far as it lies outside articles. The slot is the
-deepest element that holds all other text; its path is the wrapper. Every page
-is then read through its wrapper: all blocks in the slot, except elements that
+deepest element that holds all other text; its path is the wrapper. All pages
+of a host are compared, and each layout among them has its own wrapper, so a
+page of another kind neither spoils nor borrows one. Every page is then read through its wrapper: all blocks in the slot, except elements that
 never belong to an article, such as menus, forms and comments.
 """
 
@@ -17,14 +18,13 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonicat.llm.words import text_slices
 from sonicat.session import StepTables, ship_package
 
-#: Pages that a host's wrapper is learned from: those of the smallest hashed ids.
-SAMPLE_PAGES = 6
 #: Elements that can be the slot. What is in an article isn't divided further.
 HOLDERS = frozenset("html body main article section div center".split())
 
@@ -202,28 +202,61 @@ def _host() -> Column:
     return F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"://([^/?#]*)", 1)), F.lit(""))
 
 
-def learn_wrappers(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """host and path of the main text, learned from up to ``sample_pages`` pages of each host."""
+def _digest(value: object) -> int:
+    return xxhash.xxh3_64_intdigest(repr(value).encode("utf-8", "surrogatepass")) - 2**63
 
-    def learn(key: tuple, pages: pa.Table) -> pa.Table:
-        path = learn_wrapper(x for x in pages["html"].to_pylist() if x)
-        return pa.table({"host": pa.array([key[0].as_py()], pa.string()), "path": pa.array([path], pa.list_(pa.string()))})
 
-    ship_package(pages.sparkSession)
-    first = Window.partitionBy("host").orderBy("_order", "page_id")
-    sampled = (pages.select(_host().alias("host"), F.col("page_id").cast("long"), F.col("html").cast("string"),
-                            F.xxhash64(F.col("page_id").cast("long")).alias("_order"))
-               .withColumn("_rank", F.row_number().over(first)).filter(F.col("_rank") <= sample_pages))
-    return sampled.select("host", "html").groupBy("host").applyInArrow(learn, "host string, path array<string>")
+def _layout(found: dict[tuple[str, ...], str]) -> int:
+    """Pages with text at the same paths have the same layout."""
+    return _digest(sorted(found))
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each path with text of every page, with digests of that text and of the page's whole text."""
+    for batch in text_slices(batches, "html"):
+        rows = []
+        for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+            found = outline(parse(page or ""))
+            layout, whole = _layout(found), _digest(sorted(found.items()))
+            rows += [{"host": host, "layout": layout, "path": path, "text": _digest(text), "page": whole}
+                     for path, text in found.items()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([
+            ("host", pa.string()), ("layout", pa.int64()), ("path", pa.list_(pa.string())), ("text", pa.int64()),
+            ("page", pa.int64())]))
+
 
+def _with_layout(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, "html"):
+        layouts = [_layout(outline(parse(page or ""))) for page in batch["html"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(layouts, pa.int64())], [*batch.schema.names, "layout"])
 
-def extract_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
+
+def _slot_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths = [slot_path({tuple(part["path"]): part["changes"] for part in parts}) for parts in batch["parts"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["host"], batch["layout"], pa.array(paths, pa.list_(pa.string()))],
+                                         ["host", "layout", "path"])
+
+
+def learn_wrappers(pages: DataFrame) -> DataFrame:
+    """host, layout and path of the main text, learned from all pages."""
+    ship_package(pages.sparkSession)
+    parts = StepTables(pages.sparkSession).save(
+        pages.select(_host().alias("host"), F.col("html").cast("string").alias("html")).mapInArrow(
+            _parts, "host string, layout long, path array<string>, text long, page long"), "parts")
+    # Copies of one page don't tell what changes.
+    changes = parts.groupBy("host", "path").agg(
+        F.when(F.min("page") != F.max("page"), F.min("text") != F.max("text")).alias("changes"))
+    return (parts.select("host", "layout", "path").distinct().join(changes, ["host", "path"])
+            .groupBy("host", "layout").agg(F.collect_list(F.struct("path", "changes")).alias("parts"))
+            .mapInArrow(_slot_paths, "host string, layout long, path array<string>"))
+
+
+def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every row of ``pages`` (page_id, url, html).
 
-    A NULL or empty page has an empty text. Pages without a host share one
-    wrapper. A page on which the wrapper's slot is missing gives its own
-    article element, or else all text that isn't beside the article. Repeated
-    rows give repeated results.
+    A NULL or empty page has an empty text. Pages without a host count as one
+    host. Repeated rows give repeated results.
     """
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
@@ -233,8 +266,9 @@ def extract_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFram
                                              ["page_id", "url", "text"])
 
     ship_package(pages.sparkSession)
-    wrappers = StepTables(pages.sparkSession).save(learn_wrappers(pages, sample_pages), "wrappers")
+    wrappers = StepTables(pages.sparkSession).save(learn_wrappers(pages), "wrappers")
     placed = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"),
-                          _host().alias("host"))
-    return placed.join(wrappers, "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+                          _host().alias("host")).mapInArrow(
+        _with_layout, "page_id long, url string, html string, host string, layout long")
+    return placed.join(wrappers, ["host", "layout"], "left").select("page_id", "url", "html", "path").mapInArrow(
         extract, "page_id long, url string, text string")

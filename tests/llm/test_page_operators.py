@@ -96,6 +96,17 @@ def test_slot_holds_all_parts_of_an_article(body, count):
     assert got.split() == re.sub("<nav>.*</nav>|<[^>]*>", " ", pages[0]).split()
 
 
+def test_every_layout_of_a_host_has_its_wrapper(spark):
+    # Made-up pages: many of one kind, a few with the text in a block beside the usual one, and an odd one.
+    top = "<body><div class='top'>Our site</div>"
+    html = [f"{top}<div class='a'><p>Text {k}</div>" for k in range(40)]
+    html += [f"{top}<div class='a'>Our shop</div><div class='b'><p>Ware {k}</div>" for k in range(3)] + ["<p>Odd"]
+    pages = spark.createDataFrame([(k, "http://h/", h) for k, h in enumerate(html)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert [got[k] for k in range(40)] == [f"Text {k}" for k in range(40)]
+    assert all(f"Ware {k}" in got[40 + k].split("\n") for k in range(3)) and got[43] == "Odd"
+
+
 def test_page_text_of_odd_pages(spark):
     html = [None, "", "plain  text", "<article>a<p>b", "<p", "<div>" * 3000 + "deep", "<nav>x</nav>", "<article>x &lt;p&gt;"]
     pages = spark.createDataFrame([(k, None if k % 2 else "http://h/", h, 1) for k, h in enumerate(html)],
