@@ -2,8 +2,9 @@
 
 Training labels come from the nested catalogue: a flat artist whose name
 equals a band named in some artist document's groups (or a band document's
-own name) is a group; one whose name equals a member artist's name is a
-person; names on both sides are left out. Features come from the flat
+own name) is a group; one whose name equals that of a member or of a solo
+artist (a document with a real name) is a person; names on both sides are left
+out. Features come from the flat
 catalogue alone: the artist type and gender codes, the type of the artist's
 area, which date parts are known, and the shape of the name: whether the sort
 name is an inverted "Last, First" or equals the name, the number of words,
@@ -33,14 +34,14 @@ HELD_OUT_BUCKETS = 5  # one bucket in five is held out
 
 
 def name_labels(artist_docs: DataFrame) -> DataFrame:
-    """(name, label): 1.0 for band names, 0.0 for member names; names on both sides dropped."""
+    """(name, label): 1.0 for band names, 0.0 for names of members and solo artists; names on both sides dropped."""
     kept = kept_documents(artist_docs)
     bands = kept.select(F.explode("groups.name").alias("g")).select(F.col("g.Val").alias("name"))
     band_docs = kept.filter(F.col("groups").isNull() & F.col("realname").isNull()).select(
         F.col("name.Val").alias("name"))
-    members = kept.filter(F.size(F.col("groups.name")) > 0).select(F.col("name.Val").alias("name"))
+    persons = kept.filter(F.col("realname").isNotNull() | (F.size(F.col("groups.name")) > 0)).select(F.col("name.Val").alias("name"))
     tagged = (bands.unionByName(band_docs).select("name", F.lit(1.0).alias("label"))
-              .unionByName(members.select("name", F.lit(0.0).alias("label")))
+              .unionByName(persons.select("name", F.lit(0.0).alias("label")))
               .filter(F.col("name").isNotNull()))
     per_name = tagged.groupBy("name").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
     return per_name.filter(F.col("lo") == F.col("hi")).select("name", F.col("lo").alias("label"))

@@ -33,6 +33,15 @@ def test_learns_a_separable_signal(spark):
     assert stats.n_held_out > 40 and stats.accuracy >= 0.95
 
 
+def test_solo_artists_are_persons(spark):
+    docs = spark.createDataFrame(
+        [(1, ("Solo",), ("Ann Solo",), None, None), (2, ("Band",), None, None, None),
+         (3, ("Member",), None, None, ([("Band", 2), ("Both", 4)],)), (4, ("Both",), ("Bo Th",), None, None)],
+        "id long, name struct<Val:string>, realname struct<Val:string>, data_quality struct<Val:string>, "
+        "groups struct<name:array<struct<Val:string,Zid:long>>>")
+    assert {tuple(r) for r in classifier.name_labels(docs).collect()} == {("Solo", 0.0), ("Band", 1.0), ("Member", 0.0)}
+
+
 def test_scores_every_flat_artist(spark, sf01):
     scored = run_artist_band_classifier(spark, sf01)
     n = Catalogue(spark, sf01).table("artist_dump").count()
