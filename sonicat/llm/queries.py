@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sonicat.llm.byte_pairs import decode_ids, encode_texts, load_tokenizer
 from sonicat.llm.contamination import find_contamination
+from sonicat.llm.exact_dedup import group_copies
 from sonicat.llm.jaccard_join import similar_documents
+from sonicat.llm.lexical_ranking import rank_documents
 from sonicat.llm.licences import find_licences
 from sonicat.llm.line_dedup import drop_repeated_lines
 from sonicat.llm.page_text import extract_text
@@ -79,3 +81,14 @@ def run_page_text(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(Catalogue(spark, source).table("pages")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def run_ranked_search(spark: SparkSession, source: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item."""
+    tables = Catalogue(spark, source)
+    return rank_documents(tables.table("documents"), tables.table("benchmark"))
+
+
+def run_exact_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with the one that stays of all that have its text."""
+    return group_copies(Catalogue(spark, source).table("documents"))
