@@ -162,22 +162,27 @@ NESTED_KEYS = {"Label": "label_id", "Label_URL": "uuid", "Artist": "uuid", "Arti
                "Aliases": "uuid", "Variations": "uuid"}
 
 
+def audit_nested_catalogue(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Key audits of the seven tables; raises if a key that they must have repeats."""
+    keys = integrity.union_all(integrity.primary_key_audit(name, key, written[name].select(key))
+                               for name, key in NESTED_KEYS.items())
+    broken = [r.table_name for r in keys.filter(~F.col("is_key")).collect() if r.table_name != "Band"]
+    if broken:
+        raise ValueError(f"repeated or missing keys in {', '.join(broken)}")
+    return {"_audit/primary_keys": keys,
+            "_audit/artist_id_band_id": integrity.composite_key_audit(written["Artist"].select("id", "band_id"))}
+
+
 def build_nested_catalogue(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Build, audit and publish the seven nested tables; returns table_name, n_rows."""
+    """Build, audit and publish the seven nested tables together; returns table_name, n_rows."""
     cat = Catalogue(spark, source)
     kept_artists = nested.kept_documents(cat.table(ARTIST_DOCS)).persist(StorageLevel.MEMORY_AND_DISK)
     kept_labels = nested.kept_documents(cat.table(LABEL_DOCS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        published = publish_tables(spark, out, nested_tables(kept_artists, kept_labels))
+        written = publish_tables(spark, out, nested_tables(kept_artists, kept_labels), audit_nested_catalogue)
     finally:
         kept_artists.unpersist()
         kept_labels.unpersist()
-    written = {name: spark.read.parquet(path) for name, path in published.items()}
-    audits = [integrity.primary_key_audit(name, NESTED_KEYS[name], df.select(NESTED_KEYS[name]))
-              for name, df in written.items()]
-    integrity.union_all(audits).write.mode("overwrite").parquet(f"{out}/_audit/primary_keys")
-    integrity.composite_key_audit(written["Artist"].select("id", "band_id")) \
-        .write.mode("overwrite").parquet(f"{out}/_audit/artist_id_band_id")
     return integrity.row_counts({name: written[name] for name in NESTED_TABLES})
 
 

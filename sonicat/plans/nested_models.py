@@ -78,5 +78,4 @@ def run_parent_id_allocation(spark: SparkSession, source: str) -> DataFrame:
 def run_label_parent_repair(spark: SparkSession, source: str) -> DataFrame:
     """Repair and relink, then replace the Label table only once every step succeeded."""
     repaired = repaired_labels(kept_labels(spark, source), relink=True)
-    paths = publish_tables(spark, f"{workspace_dir(spark)}/modeled", {"Label": repaired})
-    return spark.read.parquet(paths["Label"])
+    return publish_tables(spark, f"{workspace_dir(spark)}/repaired", {"Label": repaired})["Label"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sonicat.plans import catalogue_builds
 from sonicat.schemas import ENTITIES
+from sonicat.sources.publish import published_folders, read_published
 from sonicat.sources.tables import Catalogue
 from tests.conftest import assert_same_as_oracle
 
@@ -42,8 +43,8 @@ def test_nested_build(spark, request, folder, scratch):
     out = str(scratch / f"nested-{folder}")
     result = catalogue_builds.build_nested_catalogue(spark, root, out)
     assert_same_as_oracle(result, root, "nested_catalogue_build")
-    label = spark.read.parquet(f"{out}/Label")
-    keys = {r.table_name: r for r in spark.read.parquet(f"{out}/_audit/primary_keys").collect()}
+    label = read_published(spark, out, "Label")
+    keys = {r.table_name: r for r in read_published(spark, out, "_audit/primary_keys").collect()}
     assert keys["Label"].is_key and keys["Artist"].is_key and keys["Aliases"].is_key
     assert label.filter(F.col("par_name").isNotNull()).join(
         label.select(F.col("label_id").alias("p")), F.col("par_id") == F.col("p"), "left_anti").count() == 0
@@ -58,9 +59,28 @@ def test_nested_build_publishes_nothing_on_failure(spark, sf001, scratch, monkey
     monkeypatch.setattr(catalogue_builds, "repaired_labels", broken)
     with pytest.raises(RuntimeError):
         catalogue_builds.build_nested_catalogue(spark, sf001, out)
-    from sonicat.sources.publish import path_exists
-    for name in catalogue_builds.NESTED_TABLES:
-        assert not path_exists(spark, f"{out}/{name}")
+    assert published_folders(spark, out) == {}
+
+
+def test_a_failed_run_leaves_all_seven_old_tables(spark, sf001, odd, scratch, monkeypatch):
+    """The fourth table fails while it is written, then an audit fails: readers see the first run only."""
+    out = str(scratch / "nested-old")
+    catalogue_builds.build_nested_catalogue(spark, sf001, out)
+    folders = published_folders(spark, out)
+    counts = {name: read_published(spark, out, name).count() for name in catalogue_builds.NESTED_TABLES}
+    failing = lambda kept: kept.select(F.raise_error(F.lit("disk lost")).alias("uuid"))
+    with monkeypatch.context() as m:
+        m.setattr(catalogue_builds.nested, "artist_url_model", failing)
+        with pytest.raises(Exception, match="disk lost"):
+            catalogue_builds.build_nested_catalogue(spark, odd, out)
+    with monkeypatch.context() as m:
+        m.setattr(catalogue_builds, "NESTED_KEYS", catalogue_builds.NESTED_KEYS | {"Artist": "band_id"})
+        with pytest.raises(ValueError, match="Artist"):
+            catalogue_builds.build_nested_catalogue(spark, odd, out)
+    assert published_folders(spark, out) == folders
+    assert {name: read_published(spark, out, name).count() for name in catalogue_builds.NESTED_TABLES} == counts
+    catalogue_builds.build_nested_catalogue(spark, odd, out)
+    assert all(published_folders(spark, out)[name] != folders[name] for name in catalogue_builds.NESTED_TABLES)
 
 
 def test_reports_accept_the_typed_tables(spark, sf01, scratch):
