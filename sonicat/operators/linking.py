@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonicat.functions.cleaning import nullify_sentinel
+from sonicat.operators.graph import component_roots
 
 
 def left_join_present(left: DataFrame, right: DataFrame, key: str, right_key: str) -> DataFrame:
@@ -22,12 +23,8 @@ def plain_name(name: Column | str) -> Column:
 NAME_PLACES = ("by_name", "by_realname", "by_variation", "by_alias")
 
 
-def identity_matches(artist_dump: DataFrame, kept_artists: DataFrame) -> DataFrame:
-    """artist_id, nested_id and where in the document a name of the flat artist stands.
-
-    Each document gives one row per plain name before the join, however often
-    and in how many places it records that name.
-    """
+def recorded_names(kept_artists: DataFrame) -> DataFrame:
+    """nested_id and each plain name that the document records, once, with the places where it stands."""
     places = (F.array("name.Val"), F.array("realname.Val"), F.col("namevariations.name.Val"), F.col("aliases.name.Val"))
 
     def tagged(names: Column, place: str) -> Column:
@@ -35,15 +32,57 @@ def identity_matches(artist_dump: DataFrame, kept_artists: DataFrame) -> DataFra
         return F.transform(known, lambda n: F.struct(plain_name(n).alias("name"), F.lit(place).alias("place")))
 
     recorded = F.concat(*map(tagged, places, NAME_PLACES))
-    nested = (kept_artists.select(F.col("id").alias("nested_id"), F.explode(recorded).alias("r"))
-              .filter(F.col("r.name").isNotNull()).groupBy("nested_id", F.col("r.name").alias("name"))
-              .agg(*[F.bool_or(F.col("r.place") == place).alias(place) for place in NAME_PLACES]))
+    return (kept_artists.select(F.col("id").alias("nested_id"), F.explode(recorded).alias("r"))
+            .filter(F.col("r.name").isNotNull()).groupBy("nested_id", F.col("r.name").alias("name"))
+            .agg(*[F.bool_or(F.col("r.place") == place).alias(place) for place in NAME_PLACES]))
+
+
+def own_names(artist_dump: DataFrame) -> DataFrame:
+    """artist_id and the plain forms of a flat artist's name and sort name."""
     own = F.array_distinct(F.array(*[plain_name(nullify_sentinel(c)) for c in ("artist_name", "sort_name")]))
-    flat = artist_dump.select("artist_id", F.explode(own).alias("name")).filter(F.col("name").isNotNull())
-    return (flat.join(nested, "name").groupBy("artist_id", "nested_id")
+    return artist_dump.select("artist_id", F.explode(own).alias("name")).filter(F.col("name").isNotNull())
+
+
+def identity_matches(artist_dump: DataFrame, kept_artists: DataFrame) -> DataFrame:
+    """artist_id, nested_id and where in the document a name of the flat artist stands.
+
+    Each document gives one row per plain name before the join, however often
+    and in how many places it records that name.
+    """
+    return (own_names(artist_dump).join(recorded_names(kept_artists), "name").groupBy("artist_id", "nested_id")
             .agg(*[F.bool_or(place).alias(place) for place in NAME_PLACES]))
 
 
+FLAT, NESTED = "flat", "nested"
+
+
+def artist_register(artist_dump: DataFrame, kept_artists: DataFrame) -> DataFrame:
+    """source, source_id, master_source, master_id: the record that stands for each artist's record.
+
+    A flat and a nested record are linked when they share a plain name. Instead
+    of all pairs, every record with a name is linked to the smallest flat artist
+    that has it, so a name shared by very many costs one edge for each of them.
+    The master is the smallest flat record of a component, or a document alone.
+    """
+    flat, nested = own_names(artist_dump), recorded_names(kept_artists)
+    firsts = (flat.groupBy("name").agg(F.min("artist_id").alias("_first"))
+              .join(nested.select("name").distinct(), "name", "left_semi"))
+
+    def record(source: str, key: str) -> Column:
+        return F.struct(F.lit(source).alias("source"), F.col(key).alias("id"))
+
+    def edges(names: DataFrame, source: str, key: str) -> DataFrame:
+        return names.join(firsts, "name").select(record(source, key).alias("a"), record(FLAT, "_first").alias("b"))
+
+    masters = component_roots(edges(flat, FLAT, "artist_id").unionByName(edges(nested, NESTED, "nested_id")))
+    records = artist_dump.select(record(FLAT, "artist_id").alias("record")).unionByName(
+        kept_artists.select(record(NESTED, "id").alias("record")))
+    master = F.coalesce("root", "record")
+    return records.join(masters, F.col("record") == F.col("node"), "left").select(
+        F.col("record.source").alias("source"), F.col("record.id").alias("source_id"),
+        master["source"].alias("master_source"), master["id"].alias("master_id"))
+
+
 def document_urls(kept: DataFrame, url_dump: DataFrame) -> DataFrame:
     """nested_id, name, url, url_id: a row per URL of a document and flat URL row; one row if it lists none."""
     listed = F.array_distinct(F.filter("urls.url.Val", lambda u: u.isNotNull()))

@@ -3,7 +3,8 @@
 Children may name a parent label that has no document. The repair finds those
 parents, gives each (old id, name) pair a new id just above the greatest
 existing id, appends one stub label per pair and, when asked, points the
-children at their stub. Everything is joins and aggregates; the new ids come
+children at their stub. Releases may likewise refer to a group that the dump lacks; such groups are
+restored from what those releases tell. Everything is joins and aggregates; the new ids come
 from :func:`sonicat.operators.numbering.number_rows`, which never funnels the
 missing parents through one task.
 """
@@ -73,3 +74,18 @@ def repaired_labels(kept_label_docs: DataFrame, relink: bool = True) -> DataFram
     labels = label_model(kept_label_docs)
     allocated = allocate_parent_ids(missing_parents(labels), labels)
     return append_missing_parents(labels, allocated, relink)
+
+
+def restored_groups(releases: DataFrame, groups: DataFrame) -> DataFrame:
+    """Typed release groups and ``restored``: those of ``groups``, and one for each further group that releases name.
+
+    A restored group takes name and artist of its release with the smallest id.
+    Releases are reduced to one per group before they meet the groups.
+    """
+    first = releases.filter(F.col("rel_group").isNotNull()).groupBy("rel_group").agg(
+        F.min(F.struct("rel_id", "rel_name", "artist_id")).alias("_release"))
+    missing = first.join(groups, F.col("rel_group") == F.col("rel_gr_id"), "left_anti").select(
+        F.col("rel_group").alias("rel_gr_id"), F.col("_release.rel_name").alias("rel_gr_name"),
+        F.col("_release.artist_id").alias("artist_id"), F.lit(True).alias("restored"))
+    known = groups.withColumn("restored", F.lit(False))
+    return known.unionByName(missing, allowMissingColumns=True)
