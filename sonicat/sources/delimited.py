@@ -5,21 +5,23 @@ A line is bad when its field count differs from the declared columns or its
 first field (the id) is not an integer within bigint range. Empty fields load
 as NULL; every other field stays text for the cleaners.
 
-The load runs in two passes over the text: one aggregate counts lines and bad
-lines (a map-side partial count, no shuffle of rows), and only if the bad
-lines fit the budget does the second pass write the loaded rows and, apart
-from them, the bad lines for inspection. Over budget, nothing is written.
+The text is read once: lines are counted as they pass, the good ones are written
+to a folder of this run, and what was written is counted there. If the missing
+lines fit the budget, the table is published; otherwise the folder goes and
+nothing is. Only a file that has bad lines is read again, to keep them apart for
+inspection.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sonicat.functions.cleaning import INTEGER_TEXT
+from sonicat.sources.publish import publish_tables
 
 DEFAULT_BAD_LINE_BUDGET = 100
 
@@ -60,21 +62,39 @@ def loaded_rows(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return parsed.filter(F.col("_good")).select(*cells)
 
 
-def load_delimited(spark: SparkSession, path: str, columns: Sequence[str], table_name: str, out: str,
-                   bad_out: str, sep: str = "\t", max_bad: int = DEFAULT_BAD_LINE_BUDGET) -> LoadFigures:
-    """Load one dump file into ``out`` (Parquet), bad lines into ``bad_out``.
+def publish_under_budget(lines: DataFrame, parse: Callable[[DataFrame], DataFrame],
+                         rows: Callable[[DataFrame], DataFrame], table_name: str, root: str, max_bad: int) -> LoadFigures:
+    """Publish the good rows of ``lines`` as ``table_name`` under ``root``, unless more than ``max_bad`` are bad.
 
-    Raises :class:`BadRecordBudgetExceeded` and writes nothing when the file
+    ``parse`` marks each line with ``_good`` and ``rows`` turns good ones into
+    rows. Bad lines, if any, are published as ``_bad/<table_name>``.
+    """
+    seen = Observation()
+    counted = lines.observe(seen, F.count(F.lit(1)).alias("n_lines"))
+    figures = []
+
+    def audit(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        n_lines, n_loaded = seen.get["n_lines"], written[table_name].count()
+        n_bad = n_lines - n_loaded
+        if n_bad > max_bad:
+            raise BadRecordBudgetExceeded(f"{table_name}: {n_bad} bad lines, budget {max_bad}")
+        figures.append(LoadFigures(table_name, n_lines, n_loaded, n_bad))
+        bad = parse(lines).filter(~F.col("_good")).select("value") if n_bad else lines.select("value").limit(0)
+        return {f"_bad/{table_name}": bad}
+
+    publish_tables(lines.sparkSession, root, {table_name: rows(parse(counted).filter("_good"))}, audit)
+    return figures[0]
+
+
+def load_delimited(spark: SparkSession, path: str, columns: Sequence[str], table_name: str, root: str,
+                   sep: str = "\t", max_bad: int = DEFAULT_BAD_LINE_BUDGET) -> LoadFigures:
+    """Load one dump file and publish it as ``table_name`` under ``root``.
+
+    Raises :class:`BadRecordBudgetExceeded` and publishes nothing when the file
     holds more than ``max_bad`` bad lines.
     """
-    parsed = parse_lines(spark.read.text(path), columns, sep)
-    counts = parsed.agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(~F.col("_good")).alias("n_bad")).first()
-    n_lines, n_bad = counts["n_lines"], counts["n_bad"]
-    if n_bad > max_bad:
-        raise BadRecordBudgetExceeded(f"{table_name}: {n_bad} bad lines, budget {max_bad}")
-    loaded_rows(parsed, columns).write.mode("overwrite").parquet(out)
-    parsed.filter(~F.col("_good")).select("value").write.mode("overwrite").text(bad_out)
-    return LoadFigures(table_name, n_lines, n_lines - n_bad, n_bad)
+    return publish_under_budget(spark.read.text(path), lambda lines: parse_lines(lines, columns, sep),
+                                lambda parsed: loaded_rows(parsed, columns), table_name, root, max_bad)
 
 
 def figures_frame(spark: SparkSession, figures: Sequence[LoadFigures]) -> DataFrame:

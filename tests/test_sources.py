@@ -10,10 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sonicat.schemas import ARTIST_DOC_DDL
-from sonicat.sources.delimited import BadRecordBudgetExceeded, load_delimited
-from sonicat.sources.documents import load_json_documents, parse_json_documents, read_xml_documents, write_xml_documents
+from sonicat.sources.delimited import (
+    BadRecordBudgetExceeded,
+    load_delimited,
+    loaded_rows,
+    parse_lines,
+    publish_under_budget,
+)
+from sonicat.sources.documents import (
+    field_values,
+    infer_document_schema,
+    leaf_fields,
+    load_json_documents,
+    parse_json_documents,
+    read_xml_documents,
+    write_xml_documents,
+)
 from sonicat.sources.inference import infer_positional_schema
-from sonicat.sources.publish import path_exists
+from sonicat.sources.publish import published_folders, read_published
 
 
 def _write(scratch, name: str, text: str) -> str:
@@ -30,16 +44,39 @@ def test_delimited_budget_at_and_above_limit(spark, scratch):
     # Made-up dump lines: two good, one with a tab inside a cell, one wrong id, one short line.
     text = "1\tZoë ▲ 東京\t\n2\t\"Heroes\t7\n3\tbad\ttab\tcell\nx\ta\tb\ncorrupt\n"
     path = _write(scratch, "dump", text)
-    out, bad = str(scratch / f"out-{uuid.uuid4().hex[:6]}"), str(scratch / f"bad-{uuid.uuid4().hex[:6]}")
-    figures = load_delimited(spark, path, COLUMNS, "t", out, bad, max_bad=3)
+    out = str(scratch / f"out-{uuid.uuid4().hex[:6]}")
+    figures = load_delimited(spark, path, COLUMNS, "t", out, max_bad=3)
     assert (figures.n_lines, figures.n_loaded, figures.n_bad) == (5, 2, 3)
-    rows = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    rows = sorted(tuple(r) for r in read_published(spark, out, "t").collect())
     assert rows == [(1, "Zoë ▲ 東京", None), (2, '"Heroes', "7")]
-    assert spark.read.text(bad).count() == 3
-    out2, bad2 = str(scratch / "out-over"), str(scratch / "bad-over")
+    assert sorted(r.value for r in read_published(spark, out, "_bad/t").collect()) == ["3\tbad\ttab\tcell", "corrupt", "x\ta\tb"]
     with pytest.raises(BadRecordBudgetExceeded):
-        load_delimited(spark, path, COLUMNS, "t", out2, bad2, max_bad=2)
-    assert not path_exists(spark, out2) and not path_exists(spark, bad2)
+        load_delimited(spark, path, COLUMNS, "t", str(scratch / "out-over"), max_bad=2)
+    assert published_folders(spark, str(scratch / "out-over")) == {}
+
+
+def test_a_clean_file_is_read_once(spark, scratch):
+    path = _write(scratch, "clean", "1\ta\t\n2\tb\t7\n")
+    reads = spark.sparkContext.accumulator(0)
+    lines = spark.read.text(path).mapInArrow(lambda batches: (reads.add(len(b)) or b for b in batches), "value string")
+    figures = publish_under_budget(lines, lambda rows: parse_lines(rows, COLUMNS), lambda rows: loaded_rows(rows, COLUMNS),
+                                   "t", str(scratch / "once"), 0)
+    assert (figures.n_lines, figures.n_bad, reads.value) == (2, 0, 2)
+
+
+def test_schema_of_mixed_documents(spark, scratch):
+    # Made-up documents: names in two cases, a late field, two types in one field, lists with nulls, and bad lines.
+    docs = [{"id": 1, "Name": {"Val": "x"}, "l": [{"a": 1}, None, {"b": "q"}], "gone": None, "e": {}, "m": 1},
+            {"id": 2**40, "name": {"val": "y", "Zid": 3}, "m": "s", "l": []}, {"late": "2020-01-01", "m": {"k": [1]}}]
+    path = _write(scratch, "schema", "\n".join(json.dumps(d) for d in docs) + "\n{broken\n[1]\n")
+    schema = infer_document_schema(spark.read.text(path))
+    assert dict((p, t.simpleString()) for p, t in leaf_fields(schema)) == {
+        "id": "bigint", "Name.Val": "string", "Name.Zid": "bigint", "l[].a": "bigint", "l[].b": "string", "late": "string", "m": "string"}
+    load_json_documents(spark, path, None, "t", str(scratch / "inferred"))
+    loaded = read_published(spark, str(scratch / "inferred"), "t")
+    assert {r.field: r.n_values for r in field_values(loaded, "t").collect()} == {
+        "id": 2, "Name.Val": 2, "Name.Zid": 1, "l[].a": 1, "l[].b": 1, "late": 1, "m": 3}
+    assert infer_document_schema(spark.createDataFrame([("[]",), ("{}",)], "value string")) == StructType()
 
 
 def test_json_keys_match_without_case_and_bad_lines(spark, scratch):
@@ -52,12 +89,12 @@ def test_json_keys_match_without_case_and_bad_lines(spark, scratch):
     out = str(scratch / f"json-out-{uuid.uuid4().hex[:6]}")
     figures = load_json_documents(spark, path, schema, "artist_docs", out, max_bad=3)
     assert (figures.n_lines, figures.n_loaded, figures.n_bad) == (5, 2, 3)
-    got = {r.id: r for r in spark.read.parquet(out).collect()}
+    got = {r.id: r for r in read_published(spark, out, "artist_docs").collect()}
     assert got[1].name.Val == "A" and got[1].groups.name[0].Zid == 5 and got[1].groups.name[0].Val == "B"
     assert got[1].realname is None and got[2].realname.Val == "Real\nName" and got[2].groups is None
     with pytest.raises(BadRecordBudgetExceeded):
         load_json_documents(spark, path, schema, "artist_docs", str(scratch / "json-over"), max_bad=2)
-    assert not path_exists(spark, str(scratch / "json-over"))
+    assert published_folders(spark, str(scratch / "json-over")) == {}
 
 
 def test_positional_inference(spark, scratch):
