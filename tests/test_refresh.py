@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from sonicat.operators.changes import apply_changes, find_changes
+from sonicat.operators.changes import apply_changes, compare_documents, find_changes
 from sonicat.plans import refresh_jobs
 from sonicat.sources.publish import published_folders, read_published
 from sonicat.sources.tables import Catalogue
@@ -57,3 +57,13 @@ def test_a_wrong_update_is_not_published(spark, sf001, scratch, monkeypatch):
     with pytest.raises(ValueError, match="label_dump"):
         refresh_jobs.refresh_catalogue(spark, {"label_dump": refresh_jobs.two_loads(cat, "label_dump")}, out)
     assert published_folders(spark, f"{out}/tables") == {}
+
+
+def test_documents_are_compared_as_multisets(spark):
+    a = spark.createDataFrame([(1, ("x", 1), ["p", None]), (1, ("x", 1), ["p", None]), (2, None, []), (3, (None, None), None), (4, ("é", 1), None)],
+                              "id long, s struct<v:string,w:int>, l array<string>")
+    b = spark.createDataFrame([(["p", None], (1, "x"), 1), ([], None, 2), (None, None, 3), (None, (1, "e"), 4), (None, None, 5)],
+                              "l array<string>, s struct<w:int,v:string>, id long")
+    assert sorted(map(tuple, compare_documents(a, b).collect())) == [(1, 2, 1, 1), (3, 1, 1, 0), (4, 1, 1, 0), (5, 0, 1, 0)]
+    assert sorted(map(tuple, compare_documents(b, a).collect())) == [(1, 1, 2, 1), (3, 1, 1, 0), (4, 1, 1, 0), (5, 1, 0, 0)]
+    assert compare_documents(a, a).count() == 0
