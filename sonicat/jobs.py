@@ -13,9 +13,13 @@ from sonicat.plans import (
     cleaning_jobs,
     derived_fields,
     graph_jobs,
+    layered_build,
     linked_tables,
+    mention_jobs,
     nested_models,
     overlap_jobs,
+    reference_tables,
+    refresh_jobs,
     reports,
     sketch_jobs,
     stream_jobs,
@@ -24,7 +28,8 @@ from sonicat.plans import (
 Runner = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (cleaning_jobs, derived_fields, catalogue_builds, nested_models, graph_jobs, audits, overlap_jobs,
-            sketch_jobs, classifier_jobs, stream_jobs, reports, linked_tables)
+            sketch_jobs, classifier_jobs, stream_jobs, reports, linked_tables, layered_build,
+            mention_jobs, reference_tables, refresh_jobs)
 
 
 def all_jobs() -> dict[str, Runner]:
