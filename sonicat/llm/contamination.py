@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonicat.llm.jaccard_join import shingle_hashes
-from sonicat.llm.words import plain_words, text_slices
-from sonicat.session import ship_package
+from sonicat.llm.words import plain_words, text_slices, without_ids
+from sonicat.session import StepTables, ship_package
 
 WINDOW_WORDS = 13
 LEAST_PERCENT = 5
@@ -151,9 +151,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, width: int =
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS,
                       least_percent: int = LEAST_PERCENT) -> DataFrame:
     """The documents that aren't contaminated, with all their columns."""
-    bad = find_contamination(documents, benchmark, width, least_percent).filter("contaminated").select(
-        F.col("doc_id").alias("_bad"))
-    return documents.join(bad, F.col("doc_id") == F.col("_bad"), "left_anti")
+    bad = find_contamination(documents, benchmark, width, least_percent).filter("contaminated")
+    return without_ids(documents, StepTables(documents.sparkSession).save(bad.select("doc_id"), "contaminated"))
 
 
 def cut_contaminated_spans(text: bytes, spans: Iterable[tuple[int, int]]) -> bytes:

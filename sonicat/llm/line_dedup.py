@@ -10,31 +10,30 @@ rows grow with the text, not with the square of a group of copies.
 One changed word leaves the first or second half of a line as it was. Lines
 that share neither half with another line have no near copy and give no variants.
 
-Lines of a few words, such as headings, repeat in documents that are otherwise
-new, and stay there. In a document whose longer lines all repeat they go as
-well, so nothing is left of a copy.
+Lines of all lengths are treated alike. A caller may let short lines, such as
+headings, stay in documents that are otherwise new; in a document whose longer
+lines all repeat they go as well, so nothing is left of a copy.
+
+Rows are told apart by doc_id and text, so an id may come with several texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonicat.llm.words import WordHashes, text_slices
+from sonicat.llm.words import WordHashes, free_name, text_slices
 from sonicat.session import StepTables, ship_package
 
-#: Shorter lines go only if no longer line of their document is new.
-LEAST_WORDS = 4
-#: Shorter lines must be equal to count as copies.
-LEAST_NEAR_WORDS = 10
+#: One word in so many may differ between near copies; shorter lines must be equal.
+WORDS_PER_EDIT = 10
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_LONG_LINE = rf"\S(?:\s++\S++){{{LEAST_WORDS - 1}}}"
-_PLACE = "struct<doc_id:long,line:int>"
+_PLACE = "struct<doc_id:long,text_key:long,line:int>"
 
 
 def _placed(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -80,26 +79,32 @@ def near_copy(a: list[bytes], b: list[bytes]) -> bool:
     return len(a) - len(b) <= 1 and a[same + 1:] == b[same + (len(a) == len(b)):]
 
 
-def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = WordHashes()
-    for batch in text_slices(batches):
-        docs, numbers, words, sizes = [], [], [], []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            for number, line in enumerate((text.as_py() or b"").split(b"\n")):
-                found = line.split()
-                if found:
-                    docs.append(doc_id)
-                    numbers.append(number)
-                    words += found
-                    sizes.append(len(found))
-        sizes = np.array(sizes, np.int64)
-        whole, halves = line_keys(known.of(words), sizes)
-        near = sizes >= LEAST_NEAR_WORDS
-        offsets = pa.array(np.concatenate([[0], np.cumsum(near * halves.shape[1])]).astype(np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(whole.view(np.int64)),
-             pa.ListArray.from_arrays(offsets, pa.array(halves[near].ravel().view(np.int64))), pa.array(sizes < LEAST_WORDS)],
-            ["doc_id", "line", "whole", "halves", "short"])
+def _lines(least_words: int, words_per_edit: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every line that has words, with its keys and whether it is shorter than ``least_words``."""
+
+    def lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in text_slices(batches):
+            rows, numbers, words, sizes = [], [], [], []
+            for row, text in enumerate(batch["text"]):
+                for number, line in enumerate((text.as_py() or b"").split(b"\n")):
+                    found = line.split()
+                    if found:
+                        rows.append(row)
+                        numbers.append(number)
+                        words += found
+                        sizes.append(len(found))
+            sizes = np.array(sizes, np.int64)
+            whole, halves = line_keys(known.of(words), sizes)
+            near = sizes >= words_per_edit
+            offsets = pa.array(np.concatenate([[0], np.cumsum(near * halves.shape[1])]).astype(np.int32))
+            at = pa.array(rows, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(at), batch["text_key"].take(at), pa.array(numbers, pa.int32()), pa.array(whole.view(np.int64)),
+                 pa.ListArray.from_arrays(offsets, pa.array(halves[near].ravel().view(np.int64))), pa.array(sizes < least_words)],
+                ["doc_id", "text_key", "line", "whole", "halves", "short"])
+
+    return lines
 
 
 def _variant_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,50 +112,57 @@ def _variant_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     known = WordHashes()
     for batch in text_slices(batches):
         rows = []
-        for doc_id, text, wanted in zip(batch["doc_id"].to_pylist(), batch["text"], batch["wanted"].to_pylist()):
-            lines = text.as_py().split(b"\n")
+        for doc_id, key, text, wanted in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_key", "text", "wanted"))):
+            lines = text.split(b"\n")
             for number in wanted:
                 hashes = known.of(lines[number].split())
                 places, cut = np.arange(len(hashes)), variants(hashes)
-                rows.append({"place": {"doc_id": doc_id, "line": number}, "text": lines[number],
+                rows.append({"place": {"doc_id": doc_id, "text_key": key, "line": number}, "text": lines[number],
                              "whole": int(_placed(hashes, places).sum().view(np.int64)), "cut": cut.view(np.int64).tolist(),
                              "replaced": _placed(cut, places).view(np.int64).tolist()})
         yield pa.RecordBatch.from_pylist(rows, pa.schema([
-            ("place", pa.struct([("doc_id", pa.int64()), ("line", pa.int32())])), ("text", pa.binary()),
+            ("place", pa.struct([("doc_id", pa.int64()), ("text_key", pa.int64()), ("line", pa.int32())])), ("text", pa.binary()),
             ("whole", pa.int64()), ("cut", pa.list_(pa.int64())), ("replaced", pa.list_(pa.int64()))]))
 
 
 def _verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         same = [near_copy(a.split(), b.split()) for a, b in zip(batch["text"].to_pylist(), batch["other"].to_pylist())]
-        yield batch.select(["doc_id", "line"]).filter(pa.array(same, pa.bool_()))
+        yield batch.select(["doc_id", "text_key", "line"]).filter(pa.array(same, pa.bool_()))
 
 
 def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    return documents.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"), F.col("text").cast("binary").alias("text"))
+
 
+def _text_key() -> Column:
+    return F.xxhash64(F.col("text").cast("binary"))
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
-    """doc_id, line (from 0) and short of every line that repeats an earlier one, by document id and line number.
 
-    Short lines are those of fewer than LEAST_WORDS words; lines without words are left out.
+def repeated_lines(documents: DataFrame, least_words: int = 1, words_per_edit: int = WORDS_PER_EDIT) -> DataFrame:
+    """doc_id, text_key, line (from 0) and short of every line that repeats an earlier one.
+
+    Earlier means a smaller doc_id, or the same one and a smaller text_key (a hash
+    of the text) or line number. Short lines have fewer than ``least_words``
+    words; lines without words are left out.
     """
     spark = documents.sparkSession
     ship_package(spark)
     steps = StepTables(spark)
     known = _texts(documents).filter("doc_id IS NOT NULL")
-    lines = steps.save(known.mapInArrow(_lines, "doc_id long, line int, whole long, halves array<long>, short boolean"), "lines")
+    lines = steps.save(known.mapInArrow(_lines(least_words, words_per_edit), (
+        "doc_id long, text_key long, line int, whole long, halves array<long>, short boolean")), "lines")
     firsts = steps.save(lines.groupBy("whole").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("times"),
+        F.min(F.struct("doc_id", "text_key", "line")).alias("first"), F.count(F.lit(1)).alias("times"),
         F.first("halves").alias("halves")), "firsts")
     exact = (lines.join(firsts.filter("times > 1").select("whole", "first"), "whole")
-             .filter(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line", "short"))
+             .filter(F.struct("doc_id", "text_key", "line") > F.col("first")).select("doc_id", "text_key", "line", "short"))
 
     parts = firsts.select("first", F.explode(F.array_distinct("halves")).alias("half"))
     shared = parts.groupBy("half").agg(F.count(F.lit(1)).alias("lines")).filter("lines > 1")
     wanted = steps.save(parts.join(shared, "half", "left_semi").select("first.*").distinct()
-                        .groupBy("doc_id").agg(F.collect_list("line").alias("wanted")), "wanted")
-    sought = steps.save(known.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+                        .groupBy("doc_id", "text_key").agg(F.collect_list("line").alias("wanted")), "wanted")
+    sought = steps.save(known.join(wanted, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "wanted").mapInArrow(
         _variant_rows, f"place {_PLACE}, text binary, whole long, cut array<long>, replaced array<long>"), "sought")
     # A key meets the same kind of key, except that a whole line meets variants of longer lines.
     keys = sought.select("place", F.explode(F.concat(
@@ -163,33 +175,52 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         "place", "earlier").distinct()
     near = (pairs.join(sought.select("place", "text"), "place")
             .join(sought.select(F.col("place").alias("earlier"), F.col("text").alias("other")), "earlier")
-            .select("place.doc_id", "place.line", "text", "other").mapInArrow(_verified, "doc_id long, line int"))
+            .select("place.*", "text", "other").mapInArrow(_verified, "doc_id long, text_key long, line int"))
     return exact.unionByName(near.withColumn("short", F.lit(False))).distinct()
 
 
-def drop_repeated_lines(documents: DataFrame) -> DataFrame:
+def kept_lines(text: bytes, repeats: Iterable[int], short_repeats: Iterable[int], least_words: int) -> list[bytes]:
+    """The lines of ``text`` without its repeats; short ones go only if nothing longer, or nothing at all, is new."""
+    lines, repeats, short = text.split(b"\n"), set(repeats), set(short_repeats)
+    if short:
+        new = [len(line.split()) for k, line in enumerate(lines) if k not in repeats and k not in short]
+        if max(new, default=0) < (least_words if repeats else 1):
+            repeats |= short
+    return [line for k, line in enumerate(lines) if k not in repeats]
+
+
+def drop_repeated_lines(documents: DataFrame, least_words: int = 1, words_per_edit: int = WORDS_PER_EDIT) -> DataFrame:
     """``documents`` without the lines that repeat an earlier line, and n_lines and n_dropped.
 
-    Earlier means a smaller doc_id, or the same one and a smaller line number.
-    Lines of fewer than LEAST_WORDS words stay while their document has a new
-    longer line; in a document of such lines only, they go if all of them
-    repeat. Lines of fewer than LEAST_NEAR_WORDS are copies only if their words
-    are equal. White space between words doesn't matter. A NULL text stays
-    NULL, with no lines; an empty one has one empty line. A text of which every
-    line repeats becomes empty. Rows without a doc_id stay as they are. Of rows
-    with the same doc_id, the same line numbers go.
+    Earlier means a smaller doc_id, or the same one and a smaller line number;
+    different texts of one doc_id come in a fixed order, and rows that share
+    both get the same result. Lines are copies if their words are equal, or, from
+    ``words_per_edit`` words on, if one word was replaced, inserted or left out.
+    Lines of fewer than ``least_words`` words stay while their document has a
+    new longer line; in a document of such lines only, they go if all of them
+    repeat. A NULL text stays NULL, with no lines; an empty one has one empty
+    line. A text of which every line repeats becomes empty. Rows without a
+    doc_id stay as they are. All other columns are kept; n_lines and n_dropped
+    get an underscore at their end if such a column is there.
     """
-    dropped = repeated_lines(documents).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set(F.when(~F.col("short"), F.col("line"))).alias("_lines"),
-        F.collect_set(F.when(F.col("short"), F.col("line"))).alias("_short"))
-    marked = documents.join(dropped, F.col("doc_id") == F.col("_id"), "left")
-    lines = F.split("text", "\n")
-    new_long = F.exists(F.filter(lines, lambda _, k: ~F.array_contains("_lines", k)), lambda x: x.rlike(_LONG_LINE))
-    new_short = F.exists(F.filter(lines, lambda _, k: ~F.array_contains("_short", k)), lambda x: x.rlike(r"\S"))
-    copied = (F.coalesce(F.size("_short"), F.lit(0)) > 0) & ~F.when(F.size("_lines") > 0, new_long).otherwise(new_short)
-    marked = marked.withColumn("_lines", F.when(copied, F.concat("_lines", "_short")).otherwise(F.col("_lines")))
-    kept = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("_lines", k)), "\n")
-    return (marked.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
-            .withColumn("n_dropped", F.coalesce(F.size("_lines"), F.lit(0)))
-            .withColumn("text", F.when(F.col("n_dropped") > 0, kept).otherwise(F.col("text")))
-            .drop("_id", "_lines", "_short"))
+    def cut(texts: pa.Array, repeats: pa.Array, short_repeats: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), repeats.to_pylist(), short_repeats.to_pylist())
+        kept = [None if text is None else kept_lines(text, lines, short, least_words) for text, lines, short in rows]
+        return pa.StructArray.from_arrays([pa.array([None if k is None else b"\n".join(k) for k in kept], pa.binary()),
+                                           pa.array([None if k is None else len(k) for k in kept], pa.int32())], ["text", "n"])
+
+    repeats = StepTables(documents.sparkSession).save(
+        repeated_lines(documents, least_words, words_per_edit).groupBy("doc_id", "text_key").agg(
+            F.collect_list(F.when(~F.col("short"), F.col("line"))).alias("lines"),
+            F.collect_list(F.when(F.col("short"), F.col("line"))).alias("short")), "repeats")
+    found, result = free_name(documents, "found"), free_name(documents, "result")
+    repeats = repeats.select(F.struct("*").alias(found))
+    marked = documents.join(repeats, (F.col("doc_id") == F.col(f"{found}.doc_id")) & (_text_key() == F.col(f"{found}.text_key")), "left")
+    text = F.when(F.col(found).isNotNull(), F.col("text").cast("binary"))
+    cut_lines = F.arrow_udf(cut, "struct<text:binary,n:int>")
+    marked = marked.withColumn(result, cut_lines(text, F.col(f"{found}.lines"), F.col(f"{found}.short")))
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))
+    columns = [F.coalesce(F.col(f"{result}.text").cast("string"), F.col("text")).alias("text") if c == "text" else F.col(c)
+               for c in documents.columns]
+    return marked.select(*columns, n_lines.alias(free_name(documents, "n_lines")),
+                         F.coalesce(n_lines - F.col(f"{result}.n"), F.lit(0)).alias(free_name(documents, "n_dropped")))

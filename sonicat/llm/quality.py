@@ -9,16 +9,16 @@ and how often a word repeats the one before it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonicat.llm.words import plain_words, text_slices
+from sonicat.llm.words import plain_words, slices, text_slices
 from sonicat.session import ship_package
 
 #: The model is fitted on at most so many rated documents, those of the smallest hashed ids.
@@ -174,6 +174,22 @@ def fit_quality(documents: DataFrame, ratings: DataFrame, most_rated: int = MOST
     return fit_ordinal(np.concatenate(slots), values, starts, given, n_grades)
 
 
+def _scorer(spark: SparkSession, model: OrdinalModel) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function for tasks: expected grade and chance of the best grade for each of some texts."""
+    ship_package(spark)
+    shared, known = spark.sparkContext.broadcast(model), _Features()
+
+    def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [known.of(t.as_py()) for t in texts]
+        if not found:
+            return np.zeros(0), np.zeros(0)
+        starts = np.cumsum([0, *(len(x) for x, _ in found)])[:-1]
+        above = shared.value.chances(np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found]), starts)
+        return above.sum(axis=1), above[:, -1]
+
+    return score
+
+
 def score_quality(documents: DataFrame, model: OrdinalModel | None, least_chance: float = LEAST_CHANCE) -> DataFrame:
     """doc_id, expected_grade, top_chance and selected for every row of ``documents`` (doc_id, text).
 
@@ -182,28 +198,38 @@ def score_quality(documents: DataFrame, model: OrdinalModel | None, least_chance
     what all texts have in common. Without a model both figures are NULL and
     everything is selected. Repeated rows give repeated results.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model = _Features(), shared.value
-        for batch in text_slices(batches):
-            found = [known.of(t.as_py()) for t in batch["text"]]
-            starts = np.cumsum([0, *(len(x) for x, _ in found)])[:-1]
-            above = model.chances(np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found]), starts)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(above.sum(axis=1)), pa.array(above[:, -1])],
-                ["doc_id", "expected_grade", "top_chance"])
-
     if model is None:
         unknown = F.lit(None).cast("double")
         scored = _texts(documents).select("doc_id", unknown.alias("expected_grade"), unknown.alias("top_chance"))
     else:
-        scored = _texts(documents).mapInArrow(score, "doc_id long, expected_grade double, top_chance double")
+        score = _scorer(documents.sparkSession, model)
+
+        def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches):
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, score(batch["text"]))],
+                                                 ["doc_id", "expected_grade", "top_chance"])
+
+        scored = _texts(documents).mapInArrow(rows, "doc_id long, expected_grade double, top_chance double")
     return scored.withColumn("selected", F.coalesce(F.col("top_chance") >= least_chance, F.lit(True)))
 
 
+def select_good(documents: DataFrame, model: OrdinalModel | None, least_chance: float = LEAST_CHANCE) -> DataFrame:
+    """The documents that :func:`score_quality` selects, with all their columns.
+
+    Each text is judged where it lies, so no document is shuffled.
+    """
+    if model is None:
+        return documents
+    score = _scorer(documents.sparkSession, model)
+
+    def chances(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            pieces = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
+            yield pa.array(np.concatenate([np.zeros(0), *(score(piece["text"])[1] for piece in pieces)]))
+
+    return documents.filter(F.arrow_udf(chances, "double")(F.col("text").cast("binary")) >= least_chance)
+
+
 def grades_from_labels(labels: DataFrame) -> DataFrame:
     """doc_id and grade: 0 for text of low quality, 1 for well-formed toxic text, 2 for good text.
 

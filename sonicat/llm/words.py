@@ -11,6 +11,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 _PLAIN = bytes.maketrans(
@@ -59,3 +61,17 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from slices(batch, column, most_bytes)
+
+
+def free_name(documents: DataFrame, name: str) -> str:
+    """``name``, with underscores added while ``documents`` has a column of that name."""
+    taken = {c.lower() for c in documents.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose doc_id isn't in the only column of ``ids``, with all their columns."""
+    name = free_name(documents, "excluded")
+    return documents.join(ids.toDF(name), F.col("doc_id") == F.col(name), "left_anti")

@@ -6,6 +6,7 @@ import base64
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -130,38 +131,55 @@ def test_licences(spark):
         assert (got[k].n_named, got[k].first_named, got[k].found, got[k].score) == (0, None, [], 0.0)
 
 
-def repeated(texts):
+def repeated(texts, least_words=1):
     """Places of lines that repeat an earlier one, by comparing every pair."""
     lines = [(k, n, x.encode().split()) for k, t in enumerate(texts) if t is not None for n, x in enumerate(t.split("\n"))]
     out = set()
     for at, (doc, number, line) in enumerate(lines):
         for _, _, other in lines[:at]:
-            near = min(len(line), len(other)) >= line_dedup.LEAST_NEAR_WORDS and line_dedup.near_copy(line, other)
+            near = min(len(line), len(other)) >= line_dedup.WORDS_PER_EDIT and line_dedup.near_copy(line, other)
             if line and (line == other or near):
                 out.add((doc, number))
     for doc in range(len(texts)):  # short lines go only with the rest of their document
-        here = {(n, len(x) >= line_dedup.LEAST_WORDS) for k, n, x in lines if k == doc and x}
+        here = {(n, len(x) >= least_words) for k, n, x in lines if k == doc and x}
         long = {(doc, n) for n, is_long in here if is_long}
         if not (long or {(doc, n) for n, _ in here}) <= out:
             out -= {(doc, n) for n, is_long in here if not is_long}
     return out
 
 
-def test_line_dedup_matches_all_pairs(spark):
+@pytest.mark.parametrize("least_words", [1, 4])
+def test_line_dedup_matches_all_pairs(spark, least_words):
     base, lines = words(7, 14), []
     for k in range(40):  # one word replaced, inserted or left out, at every place
         copy = list(base) if k % 3 else words(k, 12)
         copy[k % 14:k % 14 + k % 2] = [f"w{k % 5}"] * (k % 4 > 1)
         lines.append(" ".join(copy))
     texts = [*ODD_TEXTS, *("\n".join(lines[k:k + 3] + ["short line", "a  b c  d e"]) for k in range(0, 40, 2))]
-    got = repeated(texts)
-    found = line_dedup.repeated_lines(frame(spark, texts)).collect()
-    assert {(r.doc_id, r.line) for r in found if not r.short} == {
-        (k, n) for k, n in got if len(texts[k].split("\n")[n].encode().split()) >= line_dedup.LEAST_WORDS}
-    for row in drop_repeated_lines(frame(spark, texts)).collect():
+    texts += ["one\nTwo words", "one\n\nnew", "short line\n" * 3]
+    got = repeated(texts, least_words)
+    documents = frame(spark, texts).selectExpr("*", "1 AS n_lines", "2 AS found", "3 AS _id", "digest AS short")
+    for row in drop_repeated_lines(documents.repartition(3), least_words).collect():
         text = texts[row.doc_id]
         kept = text and "\n".join(x for n, x in enumerate(text.split("\n")) if (row.doc_id, n) not in got)
-        assert row.text == kept and row.digest == "kept"
+        assert row.text == kept and (row.digest, row.n_lines, row.found, row["_id"], row.short) == ("kept", 1, 2, 3, "kept")
+        assert (row.n_lines_, row.n_dropped) == (0 if text is None else text.count("\n") + 1, sum(d == row.doc_id for d, _ in got))
+
+
+def test_repeated_ids_with_other_texts(spark):
+    rows = [(1, "a b\nc d\ne f"), (1, "a b"), (1, None), (1, "g h\nc d"), (2, "g h\nnew"), (2, "g h\nnew"), (None, "a b"), (3, "A B")]
+    got = [tuple(r)[:2] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert got.count((2, "new")) == 2 and (None, "a b") in got and (1, None) in got and (3, "A B") in got
+    kept = [line for doc, text in got if doc == 1 and text for line in text.split("\n")]
+    assert sorted(kept) == ["a b", "c d", "e f", "g h"]
+
+
+def test_many_repeats_in_one_document_take_seconds(spark):
+    text = "\n".join(f"the line {k % 50_000} of a long list" for k in range(150_000))
+    start = time.monotonic()
+    row = drop_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.n_dropped == 100_000 and row.text == "\n".join(text.split("\n")[:50_000])
+    assert time.monotonic() - start < 60
 
 
 def test_nothing_is_left_of_copies_with_short_lines(spark):
@@ -171,6 +189,7 @@ def test_nothing_is_left_of_copies_with_short_lines(spark):
     docs = frame(spark, texts).withColumn("n_chars", F.char_length("text"))
     got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.keep_new_lines(spark, docs, "").collect()}
     assert got == {k: (t, len(t)) for k, t in ((0, first), (2, texts[2]), (3, "New words"), (5, texts[5]))}
+    assert corpus_pipeline.keep_new_lines(spark, docs.drop("n_chars"), "").columns == ["doc_id", "text", "digest"]
 
 
 def test_near_copy():
