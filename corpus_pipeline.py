@@ -13,7 +13,8 @@ from sonicat.llm.byte_pairs import encode_texts, load_tokenizer
 from sonicat.llm.contamination import drop_contaminated
 from sonicat.llm.jaccard_join import similar_documents
 from sonicat.llm.line_dedup import drop_repeated_lines
-from sonicat.llm.quality import fit_quality, grades_from_labels, score_quality
+from sonicat.llm.quality import fit_quality, grades_from_labels, select_good
+from sonicat.llm.words import free_name, without_ids
 from sonicat.session import StepTables
 from sonicat.sources.tables import Catalogue
 
@@ -21,23 +22,25 @@ from sonicat.sources.tables import Catalogue
 def keep_good(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents that the quality model selects."""
     model = fit_quality(docs, grades_from_labels(Catalogue(spark, source).table("labels")))
-    rejected = score_quality(docs, model).filter(~F.col("selected")).select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    return select_good(docs, model)
+
+
+#: Headings and other lines of fewer words repeat in documents that are otherwise new, and stay there.
+LEAST_LINE_WORDS = 4
 
 
 def keep_new_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents without repeated lines; those of which nothing is left go."""
-    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
-    cleaned = drop_repeated_lines(docs).filter(~F.coalesce(emptied, F.lit(False)))
-    return cleaned.withColumn(
-        "n_chars", F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    dropped = F.col(free_name(docs, "n_dropped")) > 0
+    cleaned = drop_repeated_lines(docs, LEAST_LINE_WORDS).filter(F.coalesce(~dropped | F.col("text").rlike(r"\S"), F.lit(True)))
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.when(dropped, F.char_length("text")).otherwise(F.col("n_chars")))
+    return cleaned.select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """One document of each group of near-duplicates: that of the smallest id."""
-    copies = similar_documents(docs).filter(F.col("doc_id") != F.col("component_id")).select(
-        F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    return without_ids(docs, similar_documents(docs).filter(F.col("doc_id") != F.col("component_id")).select("doc_id"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

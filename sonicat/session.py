@@ -124,6 +124,11 @@ class StepTables:
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def folder(self, name: str) -> str:
+        """A path for files that the caller writes by other means; ``drop`` removes them too."""
+        self._written.add(name)
+        return f"{self.root}/{name}"
+
     def drop(self, name: str) -> None:
         if name in self._written:
             self._written.remove(name)

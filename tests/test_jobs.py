@@ -10,7 +10,7 @@ def test_registry_names_every_runner():
     jobs = all_jobs()
     assert "top_artist_cities" in jobs and "flat_catalogue_build" in jobs and "recording_version_upsert" in jobs
     assert "concurrently" not in jobs
-    assert len(jobs) == 74
+    assert len(jobs) == 81
 
 
 def test_command_line_lists_jobs(capsys):
