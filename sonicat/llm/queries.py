@@ -65,7 +65,7 @@ def run_url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def run_page_archives(spark: SparkSession, source: str) -> DataFrame:
     """Every page written to WARC archives and read back."""
-    return archive_pages(Catalogue(spark, source).table("pages")).select(
+    return archive_pages(Catalogue(spark, source).table("pages"), payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -31,6 +31,8 @@ FRAME_BYTES = 1 << 20
 ARCHIVE_BYTES = 64 << 20
 #: Smaller payloads are always stored in full.
 LEAST_SHARED_BYTES = 1000
+#: A task reads about so many bytes of records back.
+READ_BYTES = 16 << 20
 LEVEL = 3
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -193,7 +195,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                         ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("payload", pa.binary())])
     ship_package(index.sparkSession)
-    frames = (index.groupBy("archive", "frame").agg(F.collect_list(F.struct("start", "bytes")).alias("records"))
+    # The index is tiny next to the archives, so the number of tasks follows from what they read.
+    size = index.agg(F.sum("bytes")).first()[0] or 0
+    frames = (index.repartition(-(-size // READ_BYTES) or 1, "archive", "frame").groupBy("archive", "frame")
+              .agg(F.collect_list(F.struct("start", "bytes")).alias("records"))
               .select("archive", F.array(F.struct("frame", "records")).alias("frames")))
     return frames.mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
                                    "payload_digest string, payload binary")
@@ -210,8 +215,15 @@ def _row(record: bytes) -> dict:
             "payload_bytes": int(http["content-length"]), "payload_digest": digest, "payload": None if revisit else payload}
 
 
-def archive_pages(pages: DataFrame) -> DataFrame:
-    """Write the pages to archives in the shared checkpoint folder and read every record back."""
+def archive_pages(pages: DataFrame, payloads: bool = True) -> DataFrame:
+    """Write the pages to archives in the shared checkpoint folder, read every record back, and remove the archives.
+
+    Returns the columns of :func:`read_archives`, with ``payloads`` or without.
+    """
     steps = StepTables(pages.sparkSession)
-    folder = f"{steps.root}/archives"
-    return read_archives(steps.save(write_archives(pages, folder), "index"), folder)
+    folder = steps.folder("archives")
+    read = read_archives(steps.save(write_archives(pages, folder), "index"), folder)
+    records = steps.save(read if payloads else read.drop("payload"), "records")
+    steps.drop("archives")
+    steps.drop("index")
+    return records

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import random
 import re
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,10 +15,10 @@ import zstandard
 from pyspark.sql import functions as F
 
 from sonicat.llm import warc
-from sonicat.llm.page_text import extract_text, learn_wrapper, main_text
+from sonicat.llm.page_text import Shape, align, extract_text, main_text, outline, parse
 from sonicat.llm.url_filter import RuleIndex, judge_urls
 from sonicat.llm.vector_search import nearest_vectors
-from sonicat.session import StepTables
+from sonicat.session import StepTables, checkpoint_dir
 
 
 def test_url_verdicts(spark):
@@ -65,24 +69,48 @@ def test_archives_are_plain_zstandard(spark, tmp_path):
     assert warc.read_archives(index, str(tmp_path)).count() == 9
 
 
+def test_reading_back_takes_tasks_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "READ_BYTES", 4 << 20)
+    pages = spark.range(60).selectExpr("id AS page_id", "'http://h/' AS url", "repeat(concat(id, ' '), 150000) AS html")
+    index = StepTables(spark).save(warc.write_archives(pages, str(tmp_path)), "index")
+    size = index.agg(F.sum("bytes")).first()[0]
+    tasks = warc.read_archives(index, str(tmp_path)).select(F.spark_partition_id()).distinct().count()
+    assert size > 24 << 20 and 3 <= tasks <= -(-size // (4 << 20))
+
+
+def test_archives_are_removed_after_use(spark):
+    root = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(root.glob("steps-*"))
+    pages = spark.createDataFrame([(1, "http://h/", "x")], "page_id long, url string, html string")
+    assert warc.archive_pages(pages).first().payload_bytes == 1
+    own = set(root.glob("steps-*")) - before
+    assert [p.name for folder in own for p in folder.iterdir()] == ["records"]
+
+
 PAGE = ("<!doctype html><html><head><title>t{0}</title><style>p{{}}</style></head><body><nav><a>menu {0}</a></nav>"
         "<div class='ad'>buy {0}</div><div id='{2}'><h1>Head {0}</h1><p>One &amp; <b>two</b>\n {0}<p>Three<br>four"
         "<script>var t='</p>';</script><div class='comments'>first! {0}</div>{1}</div><footer>&copy; {0}</footer>")
 
 
-def test_wrapper_finds_the_slot():
+def texts(spark, pages):
+    """The main text of pages of one host."""
+    rows = spark.createDataFrame([(k, "http://h/", page) for k, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extract_text(rows).sort("page_id").collect()]
+
+
+def test_template_shows_the_slot(spark):
     pages = [PAGE.format(k, f"<p>{'body ' * (20 + k)}{k}</p>", "main-7") for k in range(5)]
-    path = learn_wrapper(pages)
-    assert path == ["html", "body", "div.main-7"]
-    assert main_text(pages[3], path) == f"Head 3\nOne & two 3\nThree four\n{'body ' * 23}3"
-    assert learn_wrapper([pages[0], pages[0]]) == path
-    assert learn_wrapper([]) == []
+    expected = [f"Head {k}\nOne & two {k}\nThree four\n{'body ' * (20 + k)}{k}" for k in range(5)]
+    assert texts(spark, pages) == expected and texts(spark, [pages[0], pages[0]]) == [expected[0]] * 2
 
 
-def test_names_of_the_whole_page_are_no_asides():
-    page = ("<html class='no-cookies'><body class='sidebar right-sidebar'><main id='menu'><article class='post comments'>"
-            "<p>One<div class='share-price'>Two</div><div class='wide Share'>Three</div></article></main></body></html>")
-    assert main_text(page, learn_wrapper([page])) == "One\nTwo"
+def test_names_tell_what_stands_beside_an_article(spark):
+    page = ("<html class='no-cookies'><body class='sidebar right-sidebar'><div class='with-ads no-sidebar'><main id='menu'>"
+            "<article class='post comments'><p>One<div class='share-price'>Two</div><div class='wide Share'>Three</div>"
+            "<div class='comment-list'>First!</div><div class='adSlot'>Buy</div><div class='upload comments-open'>Four</div>"
+            "</article></main></div><div id='ad_slot'>Sell</div></body></html>")
+    assert texts(spark, [page]) == ["One\nTwo\nFour"]
+    assert texts(spark, ["<div class='comment-wrap'><article>An article named so</article></div>"]) == ["An article named so"]
 
 
 @pytest.mark.parametrize("body", [
@@ -90,10 +118,59 @@ def test_names_of_the_whole_page_are_no_asides():
     "<div class='first'>Part {0} {1}</div><div class='second'>More {0}</div>",
     "<article><p>Intro</p><ul><li>{1}</li></ul></article>"])
 @pytest.mark.parametrize("count", [1, 4])
-def test_slot_holds_all_parts_of_an_article(body, count):
+def test_slot_holds_all_parts_of_an_article(spark, body, count):
     pages = [f"<body><nav>menu</nav>{body.format(k, f'text{k} ' * 30)}</body>" for k in range(count)]
-    got = main_text(pages[0], learn_wrapper(pages))
-    assert got.split() == re.sub("<nav>.*</nav>|<[^>]*>", " ", pages[0]).split()
+    assert texts(spark, pages)[0].split() == re.sub("<nav>.*</nav>|<[^>]*>", " ", pages[0]).split()
+
+
+def made_up_tree(rng, keys="abcde", depth=3):
+    """Keys and parents of a small tree whose siblings all differ."""
+    found, parents, waiting = ["top"], [-1], [(0, depth)]
+    for number, left in waiting:
+        for key in rng.sample(keys, rng.randrange(5)) if left else ():
+            waiting.append((len(found), left - 1))
+            found.append(key)
+            parents.append(number)
+    return Shape(found, parents, [0] * len(found))
+
+
+def most_pairs(a, b, x=0, y=0):
+    """Size of the best alignment, trying every way to pair the children of two parts in order."""
+    @functools.cache
+    def best(i, j):
+        if i == len(a.children[x]) or j == len(b.children[y]):
+            return 0
+        left, right = a.children[x][i], b.children[y][j]
+        paired = most_pairs(a, b, left, right) + best(i + 1, j + 1) if a.keys[left] == b.keys[right] else 0
+        return max(best(i + 1, j), best(i, j + 1), paired)
+    return 1 + best(0, 0)
+
+
+def test_alignment_equals_brute_force():
+    rng = random.Random(4)
+    for _ in range(2000):
+        a, b = made_up_tree(rng), made_up_tree(rng)
+        pairs = align(a, b)
+        assert len(pairs) == most_pairs(a, b)
+        for x, y in pairs.items():
+            assert a.keys[x] == b.keys[y] and (x == 0 or pairs[a.parents[x]] == b.parents[y])
+        for siblings in a.children:
+            partners = [b.children[b.parents[pairs[k]]].index(pairs[k]) for k in siblings if k in pairs]
+            assert partners == sorted(partners)
+
+
+@pytest.mark.parametrize("broken", ["<a b ", "<a '", "<b>", "</i><b>", "<div>", "<", "<p>x<", "<!-", "<i title=\"", "<div class=a></div><div class=b>"])
+def test_a_megabyte_of_broken_tags_takes_seconds(broken):
+    start = time.monotonic()
+    page = broken * (1_000_000 // len(broken)) + "'"
+    shape, elements = outline(parse(page))
+    align(shape, shape)
+    main_text(elements[0])
+    assert time.monotonic() - start < 20
+
+
+def test_deep_menus_stay_out(spark):
+    assert texts(spark, ["<nav>" + "<div>" * 2000 + "menu" + "</div>" * 2000 + "</nav><p>Text"]) == ["Text"]
 
 
 def test_every_layout_of_a_host_has_its_wrapper(spark):
