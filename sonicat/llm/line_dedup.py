@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonicat.llm.words import WordHashes, free_name, text_slices
@@ -131,25 +131,31 @@ def _verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc_id", "text_key", "line"]).filter(pa.array(same, pa.bool_()))
 
 
-def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"), F.col("text").cast("binary").alias("text"))
+def _repeated_ids(documents: DataFrame) -> DataFrame:
+    """Ids that several rows share, if there are any."""
+    ids = documents.select(F.col("doc_id").cast("long").alias("repeated_id")).dropna()
+    repeated = ids.groupBy("repeated_id").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("repeated_id")
+    return StepTables(documents.sparkSession).save(repeated, "ids")
 
 
-def _text_key() -> Column:
-    return F.xxhash64(F.col("text").cast("binary"))
+def _with_text_key(documents: DataFrame, repeated_ids: DataFrame, name: str) -> DataFrame:
+    """``documents`` and a key that tells the texts of one id apart: 0, or a hash if its id has several rows."""
+    shared = free_name(documents, "repeated_id")
+    key = F.when(F.col(shared).isNull(), 0).otherwise(F.xxhash64(F.col("text").cast("binary")))
+    return documents.join(repeated_ids.toDF(shared), F.col("doc_id") == F.col(shared), "left").withColumn(name, key).drop(shared)
 
 
-def repeated_lines(documents: DataFrame, least_words: int = 1, words_per_edit: int = WORDS_PER_EDIT) -> DataFrame:
-    """doc_id, text_key, line (from 0) and short of every line that repeats an earlier one.
+def repeated_lines(texts: DataFrame, least_words: int = 1, words_per_edit: int = WORDS_PER_EDIT) -> DataFrame:
+    """doc_id, text_key, line (from 0) and short of every line of ``texts`` that repeats an earlier one.
 
-    Earlier means a smaller doc_id, or the same one and a smaller text_key (a hash
-    of the text) or line number. Short lines have fewer than ``least_words``
+    ``texts`` has doc_id, text_key and text (binary). Earlier means a smaller
+    doc_id, or the same one and a smaller text_key or line number. Short lines have fewer than ``least_words``
     words; lines without words are left out.
     """
-    spark = documents.sparkSession
+    spark = texts.sparkSession
     ship_package(spark)
     steps = StepTables(spark)
-    known = _texts(documents).filter("doc_id IS NOT NULL")
+    known = texts.filter("doc_id IS NOT NULL")
     lines = steps.save(known.mapInArrow(_lines(least_words, words_per_edit), (
         "doc_id long, text_key long, line int, whole long, halves array<long>, short boolean")), "lines")
     firsts = steps.save(lines.groupBy("whole").agg(
@@ -209,13 +215,15 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 1, words_per_ed
         return pa.StructArray.from_arrays([pa.array([None if k is None else b"\n".join(k) for k in kept], pa.binary()),
                                            pa.array([None if k is None else len(k) for k in kept], pa.int32())], ["text", "n"])
 
-    repeats = StepTables(documents.sparkSession).save(
-        repeated_lines(documents, least_words, words_per_edit).groupBy("doc_id", "text_key").agg(
-            F.collect_list(F.when(~F.col("short"), F.col("line"))).alias("lines"),
-            F.collect_list(F.when(F.col("short"), F.col("line"))).alias("short")), "repeats")
+    key = free_name(documents, "text_key")
+    keyed = _with_text_key(documents, _repeated_ids(documents), key)
+    texts = keyed.select(F.col("doc_id").cast("long"), F.col(key).alias("text_key"), F.col("text").cast("binary").alias("text"))
+    repeats = repeated_lines(texts, least_words, words_per_edit).groupBy("doc_id", "text_key").agg(
+        F.collect_list(F.when(~F.col("short"), F.col("line"))).alias("lines"),
+        F.collect_list(F.when(F.col("short"), F.col("line"))).alias("short"))
     found, result = free_name(documents, "found"), free_name(documents, "result")
     repeats = repeats.select(F.struct("*").alias(found))
-    marked = documents.join(repeats, (F.col("doc_id") == F.col(f"{found}.doc_id")) & (_text_key() == F.col(f"{found}.text_key")), "left")
+    marked = keyed.join(repeats, (F.col("doc_id") == F.col(f"{found}.doc_id")) & (F.col(key) == F.col(f"{found}.text_key")), "left")
     text = F.when(F.col(found).isNotNull(), F.col("text").cast("binary"))
     cut_lines = F.arrow_udf(cut, "struct<text:binary,n:int>")
     marked = marked.withColumn(result, cut_lines(text, F.col(f"{found}.lines"), F.col(f"{found}.short")))
