@@ -13,7 +13,7 @@ from sonicat.llm.byte_pairs import encode_texts, load_tokenizer
 from sonicat.llm.contamination import drop_contaminated
 from sonicat.llm.jaccard_join import similar_documents
 from sonicat.llm.line_dedup import drop_repeated_lines
-from sonicat.llm.quality import fit_quality, grades_from_labels, select_good
+from sonicat.llm.quality import fit_quality, grades_from_labels, score_quality
 from sonicat.llm.words import free_name, without_ids
 from sonicat.session import StepTables
 from sonicat.sources.tables import Catalogue
@@ -22,7 +22,7 @@ from sonicat.sources.tables import Catalogue
 def keep_good(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents that the quality model selects."""
     model = fit_quality(docs, grades_from_labels(Catalogue(spark, source).table("labels")))
-    return select_good(docs, model)
+    return without_ids(docs, score_quality(docs, model).filter(~F.col("selected")).select("doc_id"))
 
 
 #: Headings and other lines of fewer words repeat in documents that are otherwise new, and stay there.
