@@ -1,110 +1,96 @@
 """Licence notices in documents, found through their rarest words.
 
-Every notice is a short template with mandatory key phrases. The index lists,
-for each key phrase, the word that fewest documents of the corpus hold, with
-its place. Where a document has such a word, the phrase is compared at the
-place that follows from it. A notice is there when all its phrases stand at
-about the distances that the template gives them.
+Every notice is a template with mandatory key phrases. A text that holds a
+notice holds all words of these phrases, so the words of a text that fewest
+documents of the corpus hold lead to the notices worth a look. For those, the
+rarest word of every phrase gives the places where the phrase may start. Places
+are kept if they lie as far apart as the template says, give or take a few
+words, and only there are the phrases compared word by word.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sonicat.llm.licence_notices import NAMES, NOTICES, Notice
 from sonicat.llm.words import plain_words, text_slices
 from sonicat.session import ship_package
 
-#: Words that a notice may have gained or lost between two key phrases.
-SLACK_WORDS = 6
-
-
-@dataclass(frozen=True)
-class Notice:
-    label: str
-    text: str
-    phrases: tuple[str, ...]
-
-
-#: Short names of licence families, as people write them in running text.
-NAMES = (
-    Notice("mit", "mit license", ("mit license",)),
-    Notice("apache", "apache license", ("apache license",)),
-    Notice("gpl", "general public license", ("general public license",)),
-)
-
-#: Opening sentences of common licences, and short notices; words only, lower case.
-NOTICES = (
-    Notice("mit-permission", "permission is hereby granted free of charge to any person obtaining a copy of this "
-           "software and associated documentation files the software to deal in the software without restriction",
-           ("permission is hereby granted free of charge", "to deal in the software without restriction")),
-    Notice("apache-2.0", "licensed under the apache license version 2 0", ("apache license version 2 0",)),
-    Notice("gpl-notice", "this program is free software you can redistribute it and or modify it under the terms of "
-           "the gnu general public license as published by the free software foundation",
-           ("you can redistribute it and or modify it", "gnu general public license as published")),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
-           "provided that the following conditions are met",
-           ("redistribution and use in source and binary forms", "provided that the following conditions are met")),
-    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee "
-           "is hereby granted", ("permission to use copy modify and or distribute this software",)),
-    Notice("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
-           ("mozilla public license v 2 0",)),
-    Notice("unlicense", "this is free and unencumbered software released into the public domain",
-           ("unencumbered software released into the public domain",)),
-    Notice("cc-by-nc", "licensed under cc by nc", ("cc by nc",)),
-    Notice("cc-by-sa", "licensed under cc by sa", ("cc by sa",)),
-    Notice("all-rights-reserved", "all rights reserved", ("all rights reserved",)),
-)
+#: Words that a notice may have gained or lost between two key phrases that follow each other.
+SLACK_WORDS = 10
+
+
+def phrase_places(notice: Notice) -> list[tuple[int, list[bytes]]]:
+    """Each key phrase as words, and the word of the notice at which it starts."""
+    words, placed, start = plain_words(notice.text.encode()), [], 0
+    for phrase in (plain_words(p.encode()) for p in notice.phrases):
+        start = next((i for i in range(start, len(words)) if words[i:i + len(phrase)] == phrase), None)
+        if start is None:
+            raise ValueError(f"{notice.label}: {b' '.join(phrase).decode()!r} isn't part of the notice, or not in this order")
+        placed.append((start, phrase))
+    return placed
 
 
 class NoticeIndex:
-    """Key phrases by their rarest word."""
+    """Notices by the rarest word of their key phrases, and the places of all phrase words.
+
+    ``holders`` tells how many documents hold a word.
+    """
 
     def __init__(self, notices: Iterable[Notice], holders: dict[str, int]):
+        def rarity(word: bytes) -> tuple[int, int, bytes]:
+            return holders.get(word.decode(), 0), -len(word), word
+
         self.notices = tuple(notices)
-        self.words = [n.text.encode().split() for n in self.notices]
-        self.phrases: list[list[tuple[int, list[bytes]]]] = []
-        self.by_word: dict[bytes, list[tuple[int, int, int]]] = {}
-        for k, notice in enumerate(self.notices):
-            placed = []
-            for p, phrase in enumerate(x.encode().split() for x in notice.phrases):
-                starts = [i for i in range(len(self.words[k])) if self.words[k][i:i + len(phrase)] == phrase]
-                if not starts:
-                    raise ValueError(f"{notice.label}: {b' '.join(phrase).decode()!r} isn't part of the notice")
-                placed.append((starts[0], phrase))
-                rarest = min(range(len(phrase)), key=lambda i: (holders.get(phrase[i].decode(), 0), -len(phrase[i]), i))
-                self.by_word.setdefault(phrase[rarest], []).append((k, p, rarest))
-            self.phrases.append(placed)
+        self.words = [plain_words(n.text.encode()) for n in self.notices]
+        self.phrases = [phrase_places(n) for n in self.notices]
+        self.needed = [frozenset(w for _, phrase in placed for w in phrase) for placed in self.phrases]
+        self.vocabulary = frozenset().union(*self.needed)
+        self.by_rarest: dict[bytes, list[int]] = {}
+        for k, needed in enumerate(self.needed):
+            self.by_rarest.setdefault(min(needed, key=rarity), []).append(k)
+        self.anchors = [[(rarest := min(phrase, key=rarity), phrase.index(rarest)) for _, phrase in placed]
+                        for placed in self.phrases]
+
+    def _in_step(self, k: int, starts: list[list[int]]) -> list[list[int]]:
+        """Of the sorted starts of each key phrase, those from which the next phrases follow at about their distance."""
+        kept = [starts[-1]]
+        for p in range(len(starts) - 2, -1, -1):
+            apart, later = self.phrases[k][p + 1][0] - self.phrases[k][p][0], kept[0]
+            firsts = ((s, bisect_left(later, s + max(1, apart - SLACK_WORDS))) for s in starts[p])
+            kept.insert(0, [s for s, i in firsts if i < len(later) and later[i] <= s + apart + SLACK_WORDS])
+        return kept
 
     def places(self, words: list[bytes]) -> dict[int, list[int]]:
         """For each notice that stands in the text: the words at which its first key phrase starts."""
-        found: dict[tuple[int, int], list[int]] = {}
-        for at in [i for i, word in enumerate(words) if word in self.by_word]:
-            for k, p, rarest in self.by_word[words[at]]:
-                phrase, start = self.phrases[k][p][1], at - rarest
-                if start >= 0 and words[start:start + len(phrase)] == phrase:
-                    found.setdefault((k, p), []).append(start)
+        present = self.vocabulary.intersection(words)
+        sought = sorted(k for word in present & self.by_rarest.keys() for k in self.by_rarest[word] if self.needed[k] <= present)
+        if not sought:
+            return {}
+        at: dict[bytes, list[int]] = {word: [] for k in sought for word, _ in self.anchors[k]}
+        for i, word in enumerate(words):
+            if word in at:
+                at[word].append(i)
         out = {}
-        for k, placed in enumerate(self.phrases):
-            starts = found.get((k, 0), [])
-            for p in range(1, len(placed)):
-                apart = placed[p][0] - placed[0][0]
-                others = found.get((k, p), [])
-                starts = [s for s in starts if any(abs(o - s - apart) <= SLACK_WORDS for o in others)]
-            if starts:
-                out[k] = starts
+        for k in sought:
+            starts = self._in_step(k, [[i - before for i in at[word] if i >= before] for word, before in self.anchors[k]])
+            verified = [[s for s in found if words[s:s + len(phrase)] == phrase]
+                        for found, (_, phrase) in zip(starts, self.phrases[k])]
+            if found := self._in_step(k, verified)[0]:
+                out[k] = found
         return out
 
     def likeness(self, k: int, start: int, words: list[bytes]) -> float:
-        """Share of the notice's words that stand at their place around a found phrase."""
+        """Share of the notice's words that stand near their place around a found first phrase."""
         start -= self.phrases[k][0][0]
-        same = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(self.words[k]))
-        return same / len(self.words[k])
+        near = (words[max(0, start + i - SLACK_WORDS):max(0, start + i + SLACK_WORDS + 1)] for i in range(len(self.words[k])))
+        return sum(word in here for word, here in zip(self.words[k], near)) / len(self.words[k])
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -136,14 +122,14 @@ def find_licences(documents: DataFrame, names: Iterable[Notice] = NAMES,
     licence names stand in the text, and at which words the first and last one
     start (NULL without any); named and found: the labels of the names, and
     those of names and notices together; score: the largest share of a found
-    notice's words that stand in place, 0 without any. Words are runs of
+    notice's words that stand near their place, 0 without any. Words are runs of
     letters, digits and non-ASCII characters, A-Z lower-cased. A NULL or empty
     text has none. Repeated rows give repeated results.
     """
     spark = documents.sparkSession
     ship_package(spark)
     names, every = tuple(names), (*names, *notices)
-    holders = word_holders(documents, {w for n in every for p in n.phrases for w in p.split()})
+    holders = word_holders(documents, {w.decode() for n in every for _, phrase in phrase_places(n) for w in phrase})
     shared = spark.sparkContext.broadcast(NoticeIndex(every, holders))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
