@@ -42,8 +42,9 @@ def typed_schema(columns) -> StructType:
 
 
 def typed_column(df: DataFrame, name: str, kind: str) -> Column:
+    """The cleaned column. If the dump lacks it, jobs that read it fail; others don't notice."""
     if name not in df.columns:
-        return F.lit(None).cast(_SPARK_TYPE[kind]).alias(name)
+        return F.raise_error(F.lit(f"the dump has no column {name}")).cast(_SPARK_TYPE[kind]).alias(name)
     raw_type = df.schema[name].dataType
     if kind == INT:
         return parse_bigint(name, raw_type).alias(name)

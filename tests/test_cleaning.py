@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from sonicat.functions.parsing import assemble_date, dump_timestamp, split_coordinates, start_seconds
 from sonicat.operators.clean import clean_artist, clean_entity, clean_release, quarantine_rows
 from sonicat.plans import cleaning_jobs, derived_fields
-from sonicat.schemas import ARTIST, ENTITIES, RECORDING
+from sonicat.schemas import ARTIST, ENTITIES, RECORDING, RELEASE
 from sonicat.sources.tables import Catalogue
 from tests.conftest import assert_same_as_oracle
 
@@ -50,6 +52,11 @@ def test_row_count_kept_and_quarantine(spark, odd):
             assert cell.raw_value not in (None, "", "\\N")
 
 
+def with_all_columns(df, spec):
+    """The other columns that the dump declares, all NULL."""
+    return df.withColumns({name: F.lit(None).cast("string") for name, _ in spec.columns if name not in df.columns})
+
+
 def test_edge_cells(spark):
     # Made-up dump rows covering sentinel, flags, zero, junk and an artist named t.
     rows = [(0, "t", "\\N", "0", "12x", "t", "99999999999999999999"),
@@ -57,6 +64,7 @@ def test_edge_cells(spark):
             (2, "Zoë ▲ 東京", "x", "\\N", "\\N", "", "+5")]
     df = spark.createDataFrame(rows, "artist_id long, artist_name string, sort_name string, begin_year string, "
                                      "gender string, ended string, area_id string")
+    df = with_all_columns(df, ARTIST)
     got = {r.artist_id: r for r in clean_artist(df).collect()}
     assert got[0].artist_name == "t" and got[0].sort_name is None and got[0].begin_year == 0
     assert got[0].gender is None and got[0].ended is True and got[0].area_id is None
@@ -69,8 +77,16 @@ def test_edge_cells(spark):
                    1: [("area_id", " 5")], 2: [("area_id", "+5")]}
 
 
+def test_missing_column_is_named_where_it_is_read(spark, odd):
+    artists = clean_artist(Catalogue(spark, odd).table("artist_dump").drop("sort_name"))
+    assert artists.select("artist_name").collect()
+    with pytest.raises(PySparkException, match="no column sort_name"):
+        artists.collect()
+
+
 def test_barcode_keeps_leading_zeros(spark):
     df = spark.createDataFrame([(1, "0012345"), (2, "")], "rel_id long, barcode string")
+    df = with_all_columns(df, RELEASE)
     assert [r.barcode for r in clean_release(df).orderBy("rel_id").collect()] == ["0012345", ""]
 
 
