@@ -6,6 +6,7 @@ import math
 import os
 import tempfile
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pytest
@@ -44,6 +45,19 @@ def spark(scratch: Path) -> SparkSession:
     session.stop()
 
 
+@pytest.fixture
+def bare_cluster(spark, scratch, monkeypatch):
+    """The session as on a cluster with a shared checkpoint folder, its warehouse left at the default."""
+    default = spark.sparkContext._jvm.java.lang.System.getProperty("user.dir") + "/spark-warehouse"
+    get = spark.conf.get
+    conf = SimpleNamespace(set=spark.conf.set, unset=spark.conf.unset, get=lambda key, *other: (
+        f"file:{default}" if key == "spark.sql.warehouse.dir" else get(key, *other)))
+    monkeypatch.setattr(spark, "conf", conf)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: f"file:{scratch}/shared/application")
+    return spark
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return str(data_root() / "sf0.001")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from sonicat.concurrency import run_concurrently
+from sonicat.plans import nested_models
 from sonicat.session import WORKSPACE_CONF, checkpoint_dir, new_run_id, workspace_dir
 
 
@@ -21,6 +24,22 @@ def test_workspace_prefers_its_setting(spark, scratch):
     assert workspace_dir(spark) == default
 
 
+@pytest.mark.parametrize("job", [
+    nested_models.run_alias_model,
+])
+def test_jobs_publish_beside_the_checkpoints_of_a_bare_cluster(bare_cluster, sf001, scratch, job):
+    assert workspace_dir(bare_cluster) == f"file:{scratch}/shared/sonicat"
+    assert job(bare_cluster, sf001).count() > 0
+
+
+def test_a_cluster_without_shared_folders_is_refused(bare_cluster, monkeypatch):
+    monkeypatch.setattr(bare_cluster.sparkContext, "getCheckpointDir", lambda: None)
+    get = bare_cluster.conf.get
+    monkeypatch.setattr(bare_cluster.conf, "get", lambda key, *other: None if key == "spark.checkpoint.dir" else get(key, *other))
+    with pytest.raises(ValueError, match="own disk"):
+        workspace_dir(bare_cluster)
+
+
 def test_run_ids_differ_and_results_keep_order(spark):
     assert new_run_id() != new_run_id()
     counts = run_concurrently(lambda n: spark.range(n).count(), [5, 1, 3, 2])
