@@ -27,6 +27,7 @@ def test_workspace_prefers_its_setting(spark, scratch):
 @pytest.mark.parametrize("job", [
     nested_models.run_alias_model,
     stream_jobs.run_artist_docs_stream_model,
+    nested_models.run_artist_url_model,
 ])
 def test_jobs_publish_beside_the_checkpoints_of_a_bare_cluster(bare_cluster, sf001, scratch, job):
     assert workspace_dir(bare_cluster) == f"file:{scratch}/shared/sonicat"
