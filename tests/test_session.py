@@ -30,6 +30,7 @@ def test_workspace_prefers_its_setting(spark, scratch):
     nested_models.run_artist_url_model,
     reference_tables.run_area_summary_build,
     nested_models.run_artist_model,
+    nested_models.run_band_model,
 ])
 def test_jobs_publish_beside_the_checkpoints_of_a_bare_cluster(bare_cluster, sf001, scratch, job):
     assert workspace_dir(bare_cluster) == f"file:{scratch}/shared/sonicat"
