@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sonicat.concurrency import run_concurrently
-from sonicat.plans import linked_tables, nested_models, reference_tables, stream_jobs
+from sonicat.plans import linked_tables, nested_models, reference_tables, refresh_jobs, stream_jobs
 from sonicat.session import WORKSPACE_CONF, checkpoint_dir, new_run_id, workspace_dir
 
 
@@ -32,6 +32,7 @@ def test_workspace_prefers_its_setting(spark, scratch):
     nested_models.run_artist_model,
     nested_models.run_band_model,
     linked_tables.run_catalogue_link_build,
+    refresh_jobs.run_catalogue_refresh,
 ])
 def test_jobs_publish_beside_the_checkpoints_of_a_bare_cluster(bare_cluster, sf001, scratch, job):
     assert workspace_dir(bare_cluster) == f"file:{scratch}/shared/sonicat"
