@@ -33,6 +33,7 @@ def test_workspace_prefers_its_setting(spark, scratch):
     nested_models.run_band_model,
     linked_tables.run_catalogue_link_build,
     refresh_jobs.run_catalogue_refresh,
+    reference_tables.run_artist_register_build,
 ])
 def test_jobs_publish_beside_the_checkpoints_of_a_bare_cluster(bare_cluster, sf001, scratch, job):
     assert workspace_dir(bare_cluster) == f"file:{scratch}/shared/sonicat"
