@@ -5,7 +5,14 @@ from __future__ import annotations
 import pytest
 
 from sonicat.concurrency import run_concurrently
-from sonicat.plans import linked_tables, nested_models, reference_tables, refresh_jobs, stream_jobs
+from sonicat.plans import (
+    cleaning_jobs,
+    linked_tables,
+    nested_models,
+    reference_tables,
+    refresh_jobs,
+    stream_jobs,
+)
 from sonicat.session import WORKSPACE_CONF, checkpoint_dir, new_run_id, workspace_dir
 
 
@@ -34,6 +41,7 @@ def test_workspace_prefers_its_setting(spark, scratch):
     linked_tables.run_catalogue_link_build,
     refresh_jobs.run_catalogue_refresh,
     reference_tables.run_artist_register_build,
+    cleaning_jobs.run_clean_area,
 ])
 def test_jobs_publish_beside_the_checkpoints_of_a_bare_cluster(bare_cluster, sf001, scratch, job):
     assert workspace_dir(bare_cluster) == f"file:{scratch}/shared/sonicat"
