@@ -52,6 +52,7 @@ def test_workspace_prefers_its_setting(spark, scratch):
     cleaning_jobs.run_clean_release_group,
     cleaning_jobs.run_cleaning_stage_snapshots,
     cleaning_jobs.run_clean_url,
+    cleaning_jobs.run_cleaning_trial_sample,
 ])
 def test_jobs_publish_beside_the_checkpoints_of_a_bare_cluster(bare_cluster, sf001, scratch, job):
     assert workspace_dir(bare_cluster) == f"file:{scratch}/shared/sonicat"
