@@ -6,6 +6,7 @@ import pytest
 
 from sonicat.concurrency import run_concurrently
 from sonicat.plans import (
+    catalogue_builds,
     cleaning_jobs,
     linked_tables,
     nested_models,
@@ -53,6 +54,7 @@ def test_workspace_prefers_its_setting(spark, scratch):
     cleaning_jobs.run_cleaning_stage_snapshots,
     cleaning_jobs.run_clean_url,
     cleaning_jobs.run_cleaning_trial_sample,
+    catalogue_builds.run_flat_catalogue_build,
 ])
 def test_jobs_publish_beside_the_checkpoints_of_a_bare_cluster(bare_cluster, sf001, scratch, job):
     assert workspace_dir(bare_cluster) == f"file:{scratch}/shared/sonicat"
