@@ -8,8 +8,9 @@ a query below a node q than
     <q, r> + |r| * radius(q) + |q| * radius(r) + radius(q) * radius(r)
 
 (centres in place of nodes), so a pair of nodes is skipped once this is less
-than the worst k-th score that the queries below q have so far. Blocks come to
-the queries by a join on block numbers; trees and search run inside tasks.
+than the worst k-th score that the queries below q have so far. Each task holds
+the trees of one part of the vectors; the queries pass by, packed, and keep
+their best scores from tree to tree. Nothing but counts goes through the driver.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ BLOCK_VECTORS = 4096
 QUERY_VECTORS = 1024
 LEAF_VECTORS = 128
 QUERY_LEAF = 64
+#: Vectors that one task holds, as doubles. Every part gets a copy of the queries, so fewer parts move less.
+PART_BYTES = 128 << 20
 #: Products of this size and more don't fit a float exactly; they are computed as whole numbers.
 _EXACT = float(1 << 53)
 
@@ -92,19 +95,30 @@ class CoverTree:
         return len(self.starts) - 1
 
 
-def search_trees(queries: CoverTree, query_ids: np.ndarray, rows: CoverTree, row_ids: np.ndarray,
-                 k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query: its id, and the ids and scores of its k best rows, itself left out."""
-    query_ids, row_ids = query_ids[queries.order], row_ids[rows.order]
-    n = len(query_ids)
-    scores = np.full((n, k), np.iinfo(np.int64).min)
-    found = np.full((n, k), np.iinfo(np.int64).max)
-    filled = np.zeros((n, k), bool)
+class BestRows:
+    """The ids and scores of the k best rows so far for each query, in the order of the queries' tree."""
+
+    def __init__(self, queries: CoverTree, query_ids: np.ndarray, k: int):
+        n = len(query_ids)
+        self.query_ids = query_ids[queries.order]
+        self.scores = np.full((n, k), np.iinfo(np.int64).min)
+        self.found = np.full((n, k), np.iinfo(np.int64).max)
+        self.filled = np.zeros((n, k), bool)
+
+
+def search_trees(queries: CoverTree, rows: CoverTree, row_ids: np.ndarray, best: BestRows) -> None:
+    """Enter the rows that are among the best of a query, itself left out.
+
+    A shorter vector counts as if it ended in zeros.
+    """
+    row_ids, query_ids, k = row_ids[rows.order], best.query_ids, best.scores.shape[1]
+    scores, found, filled = best.scores, best.found, best.filled
+    width = min(queries.vectors.shape[1], rows.vectors.shape[1])
 
     def bounds(q: int, nodes: list[int]) -> np.ndarray:
         centre, radius = queries.centres[q], queries.radii[q]
         reach = (rows.norms[nodes] + rows.radii[nodes]) * (queries.norms[q] + radius)
-        most = (rows.centres[nodes] @ centre + rows.norms[nodes] * radius + queries.norms[q] * rows.radii[nodes]
+        most = (rows.centres[nodes, :width] @ centre[:width] + rows.norms[nodes] * radius + queries.norms[q] * rows.radii[nodes]
                 + radius * rows.radii[nodes])
         return most + 1e-9 * reach + 1e-3  # more than rounding can take away
 
@@ -122,8 +136,14 @@ def search_trees(queries: CoverTree, query_ids: np.ndarray, rows: CoverTree, row
             waiting += [(q, nodes[i], reach[i]) for i in np.argsort(reach)]
         else:
             there = slice(rows.starts[r], rows.ends[r])
-            new = inner_products(queries.vectors[here], rows.vectors[there])
-            ids = np.broadcast_to(row_ids[there], new.shape)
+            new = inner_products(queries.vectors[here, :width], rows.vectors[there, :width])
+            ids = row_ids[there]
+            if filled[here, -1].all():
+                good = (new >= scores[here, -1:]).any(axis=0)
+                if not good.any():
+                    continue
+                new, ids = new[:, good], ids[good]
+            ids = np.broadcast_to(ids, new.shape)
             every = np.concatenate([scores[here], new], axis=1)
             names = np.concatenate([found[here], ids], axis=1)
             valid = np.concatenate([filled[here], ids != query_ids[here, None]], axis=1)
@@ -131,8 +151,6 @@ def search_trees(queries: CoverTree, query_ids: np.ndarray, rows: CoverTree, row
             order = np.lexsort((names, -np.maximum(every, np.iinfo(np.int64).min + 1), ~valid), axis=1)[:, :k]
             for kept, values in ((scores, every), (found, names), (filled, valid)):
                 kept[here] = np.take_along_axis(values, order, axis=1)
-    for i in range(n):
-        yield int(query_ids[i]), found[i][filled[i]], scores[i][filled[i]]
 
 
 def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -147,10 +165,10 @@ def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
         "vec_id", F.transform("v", lambda x: F.floor(x * F.lit(float(scale))).cast("double")).alias("vector"))
 
 
-def _packed(vectors: DataFrame, most: int, name: str) -> DataFrame:
+def _packed(vectors: DataFrame, most: int) -> DataFrame:
     """Each partition as blocks of up to ``most`` vectors: ids, and components row by row.
 
-    ``name`` is the number of the partition; its blocks share it.
+    Components take two bytes each where all of a block fit, else eight.
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,6 +179,8 @@ def _packed(vectors: DataFrame, most: int, name: str) -> DataFrame:
             padded = np.zeros((len(rows), width))
             for k, row in enumerate(rows):
                 padded[k, :len(row)] = row
+            if np.abs(padded).max(initial=0) < 1 << 15:
+                padded = padded.astype(np.int16)
             return pa.RecordBatch.from_arrays(
                 [pa.array([np.array(ids, np.int64).tobytes()]), pa.array([padded.tobytes()]), pa.array([width], pa.int32())],
                 ["ids", "rows", "width"])
@@ -176,8 +196,13 @@ def _packed(vectors: DataFrame, most: int, name: str) -> DataFrame:
             yield block()
 
     return vectors.sortWithinPartitions("_lead", "vec_id").select("vec_id", "vector").mapInArrow(
-        pack, "ids binary, rows binary, width int").select(
-        F.spark_partition_id().alias(name), F.struct("ids", "rows", "width").alias(f"{name}s"))
+        pack, "ids binary, rows binary, width int")
+
+
+def _unpacked(ids: bytes, rows: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
+    numbers = np.frombuffer(ids, np.int64)
+    kind = np.int16 if len(rows) == 2 * len(numbers) * width else np.float64
+    return numbers, np.frombuffer(rows, kind).reshape(len(numbers), width).astype(np.float64)
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
@@ -197,36 +222,35 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
     whole = steps.save(whole_vectors(vectors, scale).groupBy("vec_id").agg(F.max("vector").alias("vector"))
                        .withColumn("_lead", lead), "whole")
     asked = whole.filter(is_query)
-    n_rows, n_asked = whole.count(), asked.count()
-    rows = steps.save(_packed(whole.repartitionByRange(max(1, -(-n_rows // BLOCK_VECTORS)), "_lead", "vec_id"),
-                              BLOCK_VECTORS, "block"), "blocks")
-    queries = steps.save(_packed(asked.coalesce(max(1, -(-n_asked // QUERY_VECTORS))), QUERY_VECTORS, "group"), "groups")
-
-    def unpack(packed: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.frombuffer(packed["ids"], np.int64)
-        found = np.frombuffer(packed["rows"]).reshape(len(ids), packed["width"])
-        return ids, np.pad(found, ((0, 0), (0, width - packed["width"])))
+    n_rows, n_values = whole.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()
+    # Small inputs are spread over all cores, large ones by what a task can hold.
+    n_parts = max(1, -(-8 * n_values // PART_BYTES), min(-(-n_rows // BLOCK_VECTORS), 4 * spark.sparkContext.defaultParallelism))
+    rows = steps.save(_packed(whole.repartitionByRange(n_parts, "_lead", "vec_id"), BLOCK_VECTORS)
+                      .withColumn("part", F.spark_partition_id()), "blocks")
+    queries = steps.save(_packed(asked.coalesce(max(1, -(-asked.count() // QUERY_VECTORS))), QUERY_VECTORS), "groups")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        built, tree, row_ids = None, None, None
+        trees, held = [], None
         for batch in batches:
-            for group, block in zip(batch["groups"], batch["blocks"]):
-                group, block = group.as_py(), block.as_py()
-                width = max(group["width"], block["width"], 1)
-                query_ids, query_rows = unpack(group, width)
-                if built != (block["ids"], width):
-                    row_ids, row_rows = unpack(block, width)
-                    built, tree = (block["ids"], width), CoverTree(row_rows)
-                found = list(search_trees(CoverTree(query_rows, QUERY_LEAF), query_ids, tree, row_ids, k))
+            for part, asks, *packed in zip(*(batch[c] for c in ("part", "asks", "ids", "rows", "width"))):
+                ids, vectors = _unpacked(*(x.as_py() for x in packed))
+                if part.as_py() != held:
+                    trees, held = [], part.as_py()
+                if not asks.as_py():
+                    trees.append((CoverTree(vectors), ids))
+                    continue
+                group = CoverTree(vectors, QUERY_LEAF)
+                best = BestRows(group, ids, k)
+                for tree, row_ids in trees:
+                    search_trees(group, tree, row_ids, best)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]), pa.int64()),
-                     pa.array(np.concatenate([i for _, i, _ in found]), pa.int64()),
-                     pa.array(np.concatenate([s for _, _, s in found]), pa.int64())], ["query_id", "vec_id", "score"])
-
-    # Every query group meets every block: a copy of the group goes to each partition of blocks.
-    last = rows.agg(F.coalesce(F.max("block"), F.lit(0))).first()[0]
-    copies = queries.select("groups", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"))
-    met = copies.join(rows, "block").select("groups", "blocks")
+                    [pa.array(np.repeat(best.query_ids, best.filled.sum(axis=1))), pa.array(best.found[best.filled]),
+                     pa.array(best.scores[best.filled])], ["query_id", "vec_id", "score"])
+
+    # Every part of the vectors, and after it a copy of every query group.
+    copies = queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
+    met = (rows.withColumn("asks", F.lit(False)).unionByName(copies.withColumn("asks", F.lit(True)))
+           .repartitionById(n_parts, "part").sortWithinPartitions("part", "asks"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (met.mapInArrow(search, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)

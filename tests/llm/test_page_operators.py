@@ -14,7 +14,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from sonicat.llm import warc
+from sonicat.llm import vector_search, warc
 from sonicat.llm.page_text import Shape, align, extract_text, main_text, outline, parse
 from sonicat.llm.url_filter import RuleIndex, judge_urls
 from sonicat.llm.vector_search import nearest_vectors
@@ -209,6 +209,24 @@ def test_nearest_vectors_match_brute_force(spark, width):
     assert {tuple(r) for r in nearest_vectors(vectors, F.col("vec_id") % 50 == 0).collect()} == expected
 
 
+def test_vectors_in_many_parts_and_no_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 40)
+    monkeypatch.setattr(vector_search, "QUERY_VECTORS", 7)
+    monkeypatch.setattr(vector_search, "PART_BYTES", 8 * 1000)
+    rng = np.random.default_rng(3)
+    rows = [rng.integers(-9, 9, size=3 + k % 4) for k in range(600)]  # made-up vectors of several lengths
+    vectors = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    padded = np.array([np.pad(v, (0, 6 - len(v))) for v in rows])
+    expected = set()
+    for q in range(0, 600, 20):
+        scores = sorted((-int(padded[q] @ v), k) for k, v in enumerate(padded) if k != q)
+        expected |= {(q, rank, k, -s) for rank, (s, k) in enumerate(scores[:5], 1)}
+    found = nearest_vectors(vectors, F.col("vec_id") % 20 == 0, scale=1)
+    assert {tuple(r) for r in found.collect()} == expected
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_few_vectors(spark):
     two = spark.createDataFrame([(0, [1.0]), (3, [2.0, 5.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest_vectors(two, F.col("vec_id") == 0).collect()] == [(0, 1, 3, 131072)]
