@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from sonicat.operators import classifier
 from sonicat.plans.classifier_jobs import run_artist_band_classifier
+from sonicat.schemas import ARTIST
 from sonicat.sources.tables import Catalogue
+from tests.test_cleaning import with_all_columns
 
 
 def test_learns_a_separable_signal(spark):
@@ -23,6 +25,7 @@ def test_learns_a_separable_signal(spark):
             artists.append((i, name, f"{word}, Ann"))
             members.append(name)
     artist_dump = spark.createDataFrame(artists, "artist_id long, artist_name string, sort_name string")
+    artist_dump = with_all_columns(artist_dump, ARTIST)
     area_dump = spark.createDataFrame([(1, "A", "1")], "area_id long, area_name string, area_type string")
     docs = spark.createDataFrame(
         [(10_000 + j, (m,), (m,), None, ([(bands[j], 900 + j)],)) for j, m in enumerate(members)],
