@@ -58,6 +58,16 @@ def bare_cluster(spark, scratch, monkeypatch):
     return spark
 
 
+@pytest.fixture
+def checkpoints_only(bare_cluster, scratch, monkeypatch):
+    """The session as on one machine, with a checkpoint folder configured and the warehouse left at the default."""
+    get = bare_cluster.conf.get
+    monkeypatch.setattr(bare_cluster.conf, "get", lambda key, *other: (
+        f"{scratch}/shared" if key == "spark.checkpoint.dir" else get(key, *other)))
+    monkeypatch.setattr(bare_cluster.sparkContext, "master", "local[4]")
+    return bare_cluster
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return str(data_root() / "sf0.001")

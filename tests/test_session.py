@@ -61,6 +61,14 @@ def test_jobs_publish_beside_the_checkpoints_of_a_bare_cluster(bare_cluster, sf0
     assert job(bare_cluster, sf001).count() > 0
 
 
+@pytest.mark.parametrize("job", [
+    stream_jobs.run_artist_docs_stream_model,
+])
+def test_jobs_publish_beside_configured_checkpoints(checkpoints_only, sf001, scratch, job):
+    assert workspace_dir(checkpoints_only) == f"file:{scratch}/shared/sonicat"
+    assert job(checkpoints_only, sf001).count() > 0
+
+
 def test_a_cluster_without_shared_folders_is_refused(bare_cluster, monkeypatch):
     monkeypatch.setattr(bare_cluster.sparkContext, "getCheckpointDir", lambda: None)
     get = bare_cluster.conf.get
