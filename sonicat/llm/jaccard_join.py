@@ -261,9 +261,11 @@ def similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS,
     links = steps.save(_linked(stars, documents, cut, width, threshold_percent, steps, "stars").select("a", "b"), "links")
 
     for name, pairs_of in (("chains", _neighbours), ("rest", _pairs_between_components)):
-        mixed = steps.save(_meetings_of_components(met, cut, component_roots(links)), f"{name}-mixed")
+        roots = component_roots(links)
+        mixed = steps.save(_meetings_of_components(met, cut, roots), f"{name}-mixed")
         more = _linked(pairs_of(mixed, threshold_percent), documents, cut, width, threshold_percent, steps, name)
-        links = links.unionByName(steps.save(more.select("a", "b"), f"{name}-links"))
+        # Each document's link to its root connects the same documents as the links so far.
+        links = roots.toDF("a", "b").unionByName(steps.save(more.select("a", "b"), f"{name}-links"))
     roots = component_roots(links)
     named = kinds.join(roots, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "id").alias("component_id"))

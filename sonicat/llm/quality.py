@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ PRESENT = 0.3
 #: A feature takes part if it is so many standard errors more frequent on one side of a threshold than on the other.
 LEAST_SIGNIFICANCE = 4.0
 STEPS = 120
+#: Fitting goes through the features in pieces of this length, so that it needs little memory beside them.
+PIECE = 1 << 18
 LEAST_CHANCE = 0.7
 
 _CLASSES = bytes.maketrans(bytes(range(48, 58)) + bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256)),
@@ -100,7 +103,7 @@ def telling_features(slots: np.ndarray, owners: np.ndarray, grades: np.ndarray,
 def fit_ordinal(slots: np.ndarray, values: np.ndarray, starts: np.ndarray, grades: np.ndarray, n_grades: int,
                 steps: int = STEPS, rate: float = 0.2, decay: float = 1e-4) -> OrdinalModel:
     """Fit by gradient steps on the likelihood of all given grades (0 to n_grades - 1)."""
-    owners = np.repeat(np.arange(len(starts)), np.diff([*starts, len(slots)]))
+    owners = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff([*starts, len(slots)]))
     useful = telling_features(slots, owners, grades, n_grades)[slots]
     slots, values, owners = slots[useful], values[useful], owners[useful]
     cuts = n_grades - 1
@@ -109,10 +112,13 @@ def fit_ordinal(slots: np.ndarray, values: np.ndarray, starts: np.ndarray, grade
     first, second = np.zeros_like(params), np.zeros_like(params)
     size = 1 << FEATURE_BITS
     rows = np.arange(len(grades))
+    pieces = [slice(k, k + PIECE) for k in range(0, len(slots), PIECE)]
     for step in range(1, steps + 1):
         gaps = np.exp(params[size + 1:])
         thresholds = params[size] + np.concatenate([[0.0], np.cumsum(gaps)])
-        scores = np.bincount(owners, params[slots] * values, len(starts))
+        scores = np.zeros(len(starts))
+        for piece in pieces:
+            np.add.at(scores, owners[piece], params[slots[piece]] * values[piece])
         below = np.concatenate([np.zeros((len(grades), 1)), _logistic(thresholds - scores[:, None]),
                                 np.ones((len(grades), 1))], axis=1)
         slope = below * (1 - below)
@@ -123,7 +129,9 @@ def fit_ordinal(slots: np.ndarray, values: np.ndarray, starts: np.ndarray, grade
         np.add.at(by_cut, grades, -lower / chance)
         by_cut = by_cut[1:-1]
         tail = np.cumsum(by_cut[::-1])[::-1]
-        weights = np.bincount(slots, values * ((lower - upper) / chance)[owners], size)
+        weights, pull = np.zeros(size), (lower - upper) / chance
+        for piece in pieces:
+            np.add.at(weights, slots[piece], values[piece] * pull[owners[piece]])
         up = np.concatenate([weights, [tail[0]], tail[1:] * gaps]) / len(grades)
         up[:size] -= decay * params[:size]
         first = 0.9 * first + 0.1 * up
@@ -149,7 +157,8 @@ def fit_quality(documents: DataFrame, ratings: DataFrame, most_rated: int = MOST
         for batch in text_slices(batches):
             found = [known.of(t.as_py()) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([x.tobytes() for x, _ in found]), pa.array([x.tobytes() for _, x in found])],
+                [batch["doc_id"], pa.array([x for x, _ in found], pa.list_(pa.int32())),
+                 pa.array([x for _, x in found], pa.list_(pa.float32()))],
                 ["doc_id", "slots", "values"])
 
     ship_package(documents.sparkSession)
@@ -162,16 +171,15 @@ def fit_quality(documents: DataFrame, ratings: DataFrame, most_rated: int = MOST
     chosen = documents.sparkSession.createDataFrame([(k,) for k in grades], "rated long")
     texts = _texts(documents)
     rows = (texts.join(F.broadcast(chosen), texts["doc_id"] == chosen["rated"], "left_semi")
-            .mapInArrow(features, "doc_id long, slots binary, values binary").toArrow())
-    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
-    rows = rows.take(pa.array(order))
-    slots = [np.frombuffer(x.as_py(), np.int32) for x in rows["slots"]]
-    if not slots:
+            .mapInArrow(features, "doc_id long, slots array<int>, values array<float>").toArrow())
+    if not rows.num_rows:
         return None
-    values = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in rows["values"]])
-    starts = np.cumsum([0, *map(len, slots)])[:-1]
+    rows = rows.take(pa.array(np.argsort(rows["doc_id"].to_numpy(), kind="stable")))
     given = np.array([grades[k] for k in rows["doc_id"].to_pylist()])
-    return fit_ordinal(np.concatenate(slots), values, starts, given, n_grades)
+    starts = np.cumsum([0, *pc.list_value_length(rows["slots"]).to_pylist()])[:-1]
+    slots, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("slots", "values"))
+    del rows  # Fitting needs several times the memory of its input; a second copy of that would add to it.
+    return fit_ordinal(slots, values, starts, given, n_grades)
 
 
 def _scorer(spark: SparkSession, model: OrdinalModel) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:

@@ -4,7 +4,7 @@ Both are iterative joins of a node table with itself, one shuffle join per
 round, with the state written to the shared checkpoint folder after every
 round so lineage stays short and a lost executor recomputes one round only.
 No graph is ever gathered in one task or on the driver; the driver only reads
-one count per round to decide whether to stop.
+one value per round to decide whether to stop.
 
 Hot nodes (a parent with a third of all labels as children, a band with a
 third of all artists as members) make one join key heavy on one side only;
@@ -92,6 +92,14 @@ def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
             .withColumnRenamed("_least", "low").distinct())
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every ``high`` has one edge only and is no other node's ``low``."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    counted = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not counted.agg(F.bool_or((F.col("up") > 0) & (F.col("up") + F.col("down") > 1))).first()[0]
+
+
 def component_roots(edges: DataFrame) -> DataFrame:
     """(node, root) for every node that has an edge; root is the smallest node of its component.
 
@@ -100,6 +108,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     around its smallest node. Each step keeps components connected and the
     pair roughly halves the longest way to the smallest node, so the rounds
     grow with the logarithm of the longest chain, whatever the order of ids.
+    Edges that form such stars from the start, as earlier results of this
+    function do, take no round at all.
     The edges are written to shared storage after every round, so the plan
     and its size estimates don't grow; the round before is then removed.
     """
@@ -107,12 +117,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     steps = StepTables(edges.sparkSession)
     pairs = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).filter(
         F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-    state, before, turn = steps.save(pairs.distinct(), "edges-0"), None, 0
-    while True:
-        mark = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if mark == before or mark[0] == 0:
-            break
-        before, turn = mark, turn + 1
+    state, turn = steps.save(pairs.distinct(), "edges-0"), 0
+    while not _all_stars(state):
+        turn += 1
         state = steps.save(_link_smaller_neighbours(_link_larger_neighbours(state)), f"edges-{turn}")
         steps.drop(f"edges-{turn - 1}")
     stars = state.select(F.col("high").alias("node"), F.col("low").alias("root"))

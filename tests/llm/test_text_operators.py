@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -21,7 +22,7 @@ from sonicat.llm.contamination import cut_contaminated_spans, drop_contaminated,
 from sonicat.llm.jaccard_join import similar_documents
 from sonicat.llm.licences import find_licences
 from sonicat.llm.line_dedup import drop_repeated_lines
-from sonicat.llm.quality import fit_quality, grades_from_labels, score_quality
+from sonicat.llm.quality import fit_ordinal, fit_quality, grades_from_labels, score_quality
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 PLAIN = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -218,6 +219,18 @@ def test_quality_on_held_out_documents(spark):
     assert all(r.selected for r in score_quality(documents, None).collect())
 
 
+def test_fitting_quality_needs_little_memory_beside_its_input():
+    rng, n, length = np.random.default_rng(1), 4000, 450
+    grades = rng.integers(0, 3, n)
+    slots = (rng.integers(0, 2000, n * length) + grades.repeat(length) * 2000).astype(np.int32)
+    values = np.ones(n * length, np.float32)
+    tracemalloc.start()
+    fit_ordinal(slots, values, np.arange(n) * length, grades, 3, steps=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3.5 * (slots.nbytes + values.nbytes)
+
+
 @pytest.fixture(scope="module")
 def reference():
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))

@@ -59,3 +59,14 @@ def test_shuffled_path_and_star_settle_in_few_rounds(spark, monkeypatch):
     sizes = {(r.component_id, r.component_size) for r in got.select("component_id", "component_size").distinct().collect()}
     assert sizes == {(0, 5_000), (100_000, 100_001)}
     assert len(rounds) < 25
+
+
+def test_finished_components_take_no_further_round(spark, monkeypatch):
+    roots = graph.component_roots(spark.createDataFrame([(4, 3), (2, 3), (9, 8), (9, 7)], "a long, b long"))
+    expected = [(2, 2), (3, 2), (4, 2), (7, 7), (8, 7), (9, 7)]
+    assert sorted(map(tuple, roots.collect())) == expected
+    rounds = []
+    save = graph.StepTables.save
+    monkeypatch.setattr(graph.StepTables, "save", lambda self, df, name: rounds.append(name) or save(self, df, name))
+    assert sorted(map(tuple, graph.component_roots(roots).collect())) == expected
+    assert rounds == ["edges-0"]
