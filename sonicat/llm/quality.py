@@ -85,15 +85,26 @@ class OrdinalModel:
         return _logistic(scores[:, None] - self.thresholds)
 
 
+def _pieces(length: int) -> list[slice]:
+    return [slice(k, k + PIECE) for k in range(0, length, PIECE)]
+
+
+def _times_seen(slots: np.ndarray, taken: np.ndarray | None = None) -> np.ndarray:
+    """How often each feature occurs, in all of ``slots`` or where ``taken`` is true."""
+    seen = np.zeros(1 << FEATURE_BITS, np.int64)
+    for piece in _pieces(len(slots)):
+        seen += np.bincount(slots[piece] if taken is None else slots[piece][taken[piece]], minlength=len(seen))
+    return seen
+
+
 def telling_features(slots: np.ndarray, owners: np.ndarray, grades: np.ndarray, n_grades: int) -> np.ndarray:
     """Which features occur with clearly different frequency below and above some threshold."""
-    size = 1 << FEATURE_BITS
-    total, everywhere = np.bincount(slots, minlength=size), len(grades)
+    total, everywhere = _times_seen(slots), len(grades)
     telling = total == everywhere
     telling[SHAPES:] = total[SHAPES:] > 0
     for k in range(n_grades - 1):
         above = grades > k
-        n, seen = above.sum(), np.bincount(slots[above[owners]], minlength=size)
+        n, seen = above.sum(), _times_seen(slots, above[owners])
         share = total / everywhere
         error = np.sqrt(np.maximum(share * (1 - share), 1 / everywhere) * n * (everywhere - n) / everywhere)
         telling |= (total > 0) & (np.abs(seen - share * n) >= LEAST_SIGNIFICANCE * np.maximum(error, 1e-9))
@@ -112,7 +123,7 @@ def fit_ordinal(slots: np.ndarray, values: np.ndarray, starts: np.ndarray, grade
     first, second = np.zeros_like(params), np.zeros_like(params)
     size = 1 << FEATURE_BITS
     rows = np.arange(len(grades))
-    pieces = [slice(k, k + PIECE) for k in range(0, len(slots), PIECE)]
+    pieces = _pieces(len(slots))
     for step in range(1, steps + 1):
         gaps = np.exp(params[size + 1:])
         thresholds = params[size] + np.concatenate([[0.0], np.cumsum(gaps)])
@@ -174,12 +185,32 @@ def fit_quality(documents: DataFrame, ratings: DataFrame, most_rated: int = MOST
             .mapInArrow(features, "doc_id long, slots array<int>, values array<float>").toArrow())
     if not rows.num_rows:
         return None
-    rows = rows.take(pa.array(np.argsort(rows["doc_id"].to_numpy(), kind="stable")))
-    given = np.array([grades[k] for k in rows["doc_id"].to_pylist()])
-    starts = np.cumsum([0, *pc.list_value_length(rows["slots"]).to_pylist()])[:-1]
-    slots, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("slots", "values"))
-    del rows  # Fitting needs several times the memory of its input; a second copy of that would add to it.
-    return fit_ordinal(slots, values, starts, given, n_grades)
+    slots, values, starts, order = _by_document(rows)
+    given = np.array([grades[k] for k in rows["doc_id"].to_numpy()[order].tolist()])
+    del rows
+    _give_back_memory()
+    model = fit_ordinal(slots, values, starts, given, n_grades)
+    del slots, values
+    _give_back_memory()
+    return model
+
+
+def _by_document(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All slots and values in order of doc_id, where each document's begin, and the order of the rows."""
+    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
+    ends = np.cumsum(pc.list_value_length(rows["slots"]).to_numpy()[order])
+    starts = np.concatenate([[0], ends[:-1]])
+    slots, values = np.empty(ends[-1], np.int32), np.empty(ends[-1], np.float32)
+    place = np.argsort(order)
+    for start, end, found, worth in zip(starts[place], ends[place], rows["slots"], rows["values"]):
+        slots[start:end], values[start:end] = found.values.to_numpy(), worth.values.to_numpy()
+    return slots, values, starts, order
+
+
+def _give_back_memory() -> None:
+    """Return freed memory to the system; else this process keeps what it once needed for as long as it runs."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _scorer(spark: SparkSession, model: OrdinalModel) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:

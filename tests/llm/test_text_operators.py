@@ -231,6 +231,21 @@ def test_fitting_quality_needs_little_memory_beside_its_input():
     assert peak < 3.5 * (slots.nbytes + values.nbytes)
 
 
+def _own_megabytes():
+    with open("/proc/self/smaps_rollup") as sizes:
+        return sum(int(line.split()[1]) for line in sizes if line.startswith("Pss_Anon:")) / 1024
+
+
+def test_fitting_quality_leaves_little_memory_behind(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(400)), lambda k: F.concat(F.pmod(F.xxhash64("id", k), F.lit(20000)), F.lit("w")))
+    documents = spark.range(6000).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    ratings = documents.select("doc_id", (F.col("doc_id") % 3).alias("grade"))
+    fit_quality(documents.limit(10), ratings)
+    before = _own_megabytes()
+    assert fit_quality(documents, ratings) is not None
+    assert _own_megabytes() - before < 40
+
+
 @pytest.fixture(scope="module")
 def reference():
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
